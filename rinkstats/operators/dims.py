@@ -1,0 +1,46 @@
+"""Small-dimension handling with explicit size checks.
+
+The season and division dimensions are small and fixed, but a job should not
+broadcast or inline a table it has not measured. These helpers count a bounded
+prefix of the table first; past the bound a join is left to the planner (and
+to adaptive execution) instead of being forced into a broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) that is broadcast to every task or inlined as a literal.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> int | None:
+    """Number of rows when it is at most ``limit``, else None (reads at most limit + 1 rows)."""
+    n = df.limit(limit + 1).count()
+    return n if n <= limit else None
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows; otherwise ``df`` unchanged,
+    so the join falls back to a shuffle join."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) is not None else df
+
+
+def bounded_rows(df: DataFrame, what: str, max_rows: int = MAX_BROADCAST_ROWS) -> list:
+    """Collect a dimension known to be small; fail loudly when it is not."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; it is not a small dimension")
+    return rows
+
+
+def season_ids(seasons: DataFrame) -> list[int]:
+    """All season ids of the season dimension (sentinel included), sorted."""
+    rows = bounded_rows(seasons.select("season_id").distinct(), "season_dim")
+    return sorted(r.season_id for r in rows if r.season_id is not None)
+
+
+def division_labels(divisions: DataFrame) -> DataFrame:
+    """``division_id -> division`` pairs, broadcast when small."""
+    return checked_broadcast(divisions.select("division_id", "division"))
