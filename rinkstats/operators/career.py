@@ -114,6 +114,34 @@ def career_totals(history: DataFrame, seasons: DataFrame, by: Sequence[str] = ()
         *aggs, F.max("year").cast("int").alias("most_recent_season"))
 
 
+def team_rollup(history: DataFrame, seasons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Stage one of the rollup: sums and latest year per (player, team), NULL teams kept.
+
+    Its rows are partial careers: rollups of disjoint parts of a history can
+    be unioned and finished together by :func:`careers_from_pairs`.
+    """
+    return _team_rollup(history, seasons, by)
+
+
+def careers_from_pairs(pairs: DataFrame, policy: str = "alphabetical", by: Sequence[str] = (),
+                       merge: bool = False) -> DataFrame:
+    """Stage two: one career row per player from (player, team) partial sums.
+
+    With ``merge`` the pairs may repeat (rollups of several history parts) and
+    are first summed per (player, team).
+    """
+    if merge:
+        pairs = pairs.groupBy(*by, "name", "team").agg(
+            *[F.sum(c).alias(c) for c in STATS], F.max("year").alias("year"))
+    pairs = pairs.withColumn("team_gp", zero_if_null(F.col("gp")))
+    aggs = [zero_if_null(F.sum(c)).alias(c) for c in STATS]
+    careers = pairs.groupBy(*by, "name").agg(
+        *aggs, F.max("year").cast("int").alias("most_recent_season"), _pick(policy).alias("_pick"))
+    return careers.select(*by, "name", *STATS, "most_recent_season",
+                          F.col("_pick.team").alias("team"),
+                          F.col("_pick.gp").cast("bigint").alias("primary_team_gp"))
+
+
 def career_table(history: DataFrame, seasons: DataFrame, policy: str = "alphabetical",
                  by: Sequence[str] = (), validate: bool = True) -> DataFrame:
     """One career row per player (per ``by`` group, e.g. league): summed
@@ -127,13 +155,7 @@ def career_table(history: DataFrame, seasons: DataFrame, policy: str = "alphabet
     """
     if validate:
         assert_known_seasons(history, seasons)
-    pairs = _team_rollup(history, seasons, by).withColumn("team_gp", zero_if_null(F.col("gp")))
-    aggs = [zero_if_null(F.sum(c)).alias(c) for c in STATS]
-    careers = pairs.groupBy(*by, "name").agg(
-        *aggs, F.max("year").cast("int").alias("most_recent_season"), _pick(policy).alias("_pick"))
-    return careers.select(*by, "name", *STATS, "most_recent_season",
-                          F.col("_pick.team").alias("team"),
-                          F.col("_pick.gp").cast("bigint").alias("primary_team_gp"))
+    return careers_from_pairs(_team_rollup(history, seasons, by), policy, by)
 
 
 def career_by_division(history: DataFrame) -> DataFrame:
