@@ -296,3 +296,12 @@ def refresh_and_publish(spark: SparkSession, folder: str, full: bool = False,
 def career_csv_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark, "career-csv")
     return publish.publish_careers(_careers(spark, folder), path)
+
+
+def html_tables_full_parse(spark: SparkSession, folder: str) -> DataFrame:
+    from rinkstats.sources.recovering import recovered_page_lines
+    return recovered_page_lines(grid.spread(tables.pages(spark, folder).select("fetch_id", "status", "html")))
+
+
+def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.player_identities(_hist(spark, folder))
