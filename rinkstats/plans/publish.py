@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rinkstats.operators.career import assert_known_seasons, career_table
 from rinkstats.plans.backfill import full_backfill
-from rinkstats.plans.refresh import refresh_latest_season
+from rinkstats.plans.refresh import run_weekly_refresh
 from rinkstats.schemas import HISTORY_COLUMNS
 from rinkstats.sources.csv_dialect import read_career_csv, write_career_csv
 
@@ -24,17 +24,15 @@ def refresh_and_publish(history: DataFrame, seasons: DataFrame, leagues: DataFra
                         policy: str = "alphabetical") -> DataFrame:
     """Backfill (when ``full``), refresh the latest season, roll up, publish.
 
-    The refreshed history is written to ``work_path`` (never over the stored
-    history) and read back, which cuts the lineage: the season check and the
-    rollup both read that table instead of re-parsing pages. The job fails,
+    The refreshed history and its rejects report are written under
+    ``work_path`` (never over the stored history) and read back, which cuts
+    the lineage: the season check and the rollup both read that table instead
+    of re-parsing pages. The job fails,
     publishing nothing, when any line's season has no year.
     """
-    spark = history.sparkSession
     base = history.select(*HISTORY_COLUMNS)
     if full:
         base = base.unionByName(full_backfill(leagues, seasons, divisions, pages))
-    refreshed = refresh_latest_season(base, leagues, divisions, pages)
-    refreshed.write.mode("overwrite").partitionBy("season_id").parquet(work_path)
-    stored = spark.read.parquet(work_path).select(*HISTORY_COLUMNS)
+    stored = run_weekly_refresh(base, leagues, divisions, pages, work_path)
     assert_known_seasons(stored, seasons)
     return publish_careers(career_table(stored, seasons, policy, validate=False), publish_path)

@@ -92,6 +92,34 @@ def write_history_version(history: DataFrame, root: str, version: str) -> str:
     return path
 
 
+def run_weekly_refresh(history: DataFrame, leagues: DataFrame, divisions: DataFrame,
+                       pages: DataFrame, out_root: str) -> DataFrame:
+    """Write the refreshed history and its rejects report under ``out_root``.
+
+    The stored history is only read. The refreshed lines go to
+    ``out_root/history`` (partitioned by season) and the unusable pages to
+    ``out_root/rejects``; both are written with overwrite, so rerunning on the
+    same input gives the same rows. Returns the written history.
+    """
+    spark = history.sparkSession
+    refresh_latest_season(history, leagues, divisions, pages) \
+        .write.mode("overwrite").partitionBy("season_id").parquet(f"{out_root}/history")
+    refresh_rejects(history, leagues, divisions, pages) \
+        .write.mode("overwrite").parquet(f"{out_root}/rejects")
+    return spark.read.parquet(f"{out_root}/history").select(*HISTORY_COLUMNS)
+
+
+def run_upsert(history: DataFrame, leagues: DataFrame, divisions: DataFrame,
+               pages: DataFrame, table_root: str, version: str) -> DataFrame:
+    """Write the page-by-page merge as a new version of the history table,
+    with a report of the season pages that kept their stored lines."""
+    spark = history.sparkSession
+    path = write_history_version(refresh_upsert(history, leagues, divisions, pages), table_root, version)
+    upsert_kept_pages(history, leagues, divisions, pages) \
+        .write.mode("errorifexists").parquet(f"{path}-kept-pages")
+    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+
+
 DIFF_KEYS = ("league_id", "division", "name", "team")
 
 

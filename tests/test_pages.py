@@ -117,3 +117,19 @@ def test_refresh_diff(spark):
     assert diff[("Ada", "Zebras")] == "changed"
     assert diff[("Cy", "Moles")] == "removed"
     assert diff[("Dee", "Ants & Co")] == "added"
+
+
+def test_weekly_refresh_writes_new_location_and_reruns_the_same(spark, scratch):
+    history, leagues, divisions, pages = _refresh_inputs(spark, FRESH_D1)
+    out = f"{scratch}/week"
+    first = Counter(refresh.run_weekly_refresh(history, leagues, divisions, pages, out).collect())
+    second = Counter(refresh.run_weekly_refresh(history, leagues, divisions, pages, out).collect())
+    assert first == second == Counter(refresh.refresh_latest_season(history, leagues, divisions, pages).collect())
+    assert spark.read.parquet(f"{out}/rejects").count() == 1
+
+
+def test_upsert_writes_a_new_version(spark, scratch):
+    history, leagues, divisions, pages = _refresh_inputs(spark, FRESH_D1)
+    merged = refresh.run_upsert(history, leagues, divisions, pages, f"{scratch}/table", "1")
+    assert Counter(merged.collect()) == Counter(refresh.refresh_upsert(history, leagues, divisions, pages).collect())
+    assert spark.read.parquet(f"{scratch}/table/version=1-kept-pages").count() == 1
