@@ -144,6 +144,33 @@ def career_points_quantiles_approx(spark: SparkSession, folder: str) -> DataFram
 
 # Explorer.
 
+# A points window and a penalty-minutes window used by the single-filter reports.
+POINTS_WINDOW = (10, 40)
+MINUTES_WINDOW = (0, 20)
+
+
+def filter_points_range(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.filter_points_range(_careers(spark, folder), *POINTS_WINDOW)
+
+
+def filter_optional_column(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.filter_optional_column(_careers(spark, folder), "minutes", *MINUTES_WINDOW)
+
+
+def scorer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals, assists and points per printed name, regrouped from the history lines."""
+    return explore.scorer_totals(_hist(spark, folder))
+
+
+def scatter_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Games, goals, assists and points per printed name, from the history lines."""
+    return explore.scatter_series(_hist(spark, folder))
+
+
+def team_row_number(spark: SparkSession, folder: str) -> DataFrame:
+    return career.team_row_number(career.games_by_player_team(_hist(spark, folder)))
+
+
 def stat_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return explore.stat_bounds(_careers(spark, folder))
 

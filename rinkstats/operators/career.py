@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkstats.functions.columns import zero_if_null
@@ -96,6 +96,14 @@ def primary_team(team_games: DataFrame, policy: str = "alphabetical",
                          F.col("_pick.gp").alias("primary_team_gp"))
 
 
+def team_row_number(team_games: DataFrame) -> DataFrame:
+    """Each player's teams numbered from 1 in team order (binary code points),
+    more games first within a team; the first row is the alphabetical primary
+    team. A player's rows are bounded by the number of teams."""
+    w = Window.partitionBy("name").orderBy(F.col("team").asc(), F.col("primary_team_gp").desc())
+    return team_games.withColumn("rn", F.row_number().over(w).cast("int"))
+
+
 def _team_rollup(history: DataFrame, seasons: DataFrame, by: Sequence[str]) -> DataFrame:
     """Stage one: sums and latest year per (player, team), NULL teams kept."""
     lines = season_lines(history.where(F.col("name").isNotNull()), seasons)
@@ -243,3 +251,9 @@ select h.season_id, count(*) as rows, s.season_id is not null as known, s.year,
 from player_history h left join season_dim s using (season_id)
 group by h.season_id, s.season_id, s.year
 """
+
+TEAM_ROW_NUMBER_SQL = f"""
+select name, team, primary_team_gp,
+  cast(row_number() over (partition by name order by team, primary_team_gp desc) as int) as rn
+from ({GAMES_BY_PLAYER_TEAM_SQL})
+"""

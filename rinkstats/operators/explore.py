@@ -73,6 +73,18 @@ def filter_stat_ranges(career: DataFrame, ranges: Mapping[str, tuple[int, int]])
     return career if cond is None else career.where(F.coalesce(cond, F.lit(False)))
 
 
+def filter_points_range(career: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Rows whose goals + assists lie in ``[lo, hi]``; stored ``pts`` plays no part."""
+    return filter_stat_ranges(career, {"points": (lo, hi)})
+
+
+def filter_optional_column(career: DataFrame, column: str, lo: int, hi: int) -> DataFrame:
+    """A range on ``column`` applied only when the table has that column."""
+    if column not in career.columns:
+        return career
+    return career.where(F.coalesce(F.col(column).between(lo, hi), F.lit(False)))
+
+
 def search_pattern(term: str | None) -> str | None:
     """The regular expression for a search term, or None for a blank term.
 
@@ -133,6 +145,14 @@ def scorer_totals(filtered: DataFrame) -> DataFrame:
             .withColumn("points", derive_points()))
 
 
+def scatter_series(filtered: DataFrame) -> DataFrame:
+    """Games, goals, assists and points (goals + assists) per name."""
+    return (filtered.groupBy("name")
+            .agg(F.sum("gp").alias("gp"), F.sum("goals").alias("goals"),
+                 F.sum("assists").alias("assists"))
+            .withColumn("points", derive_points()))
+
+
 def top_scorers(filtered: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` names with the most points, ties by name; ``rank`` 1..k."""
     return top_k(scorer_totals(filtered), [F.col("points").desc(), F.col("name").asc()], k)
@@ -169,11 +189,7 @@ def explore_scatter(career: DataFrame, teams: Iterable[str],
                     ranges: Mapping[str, tuple[int, int]], term: str | None) -> DataFrame:
     """Games against points for the filtered players; the search term labels
     rows and never removes one."""
-    kept = explore_filtered(career, teams, ranges)
-    series = (kept.groupBy("name")
-              .agg(F.sum("gp").alias("gp"), F.sum("goals").alias("goals"),
-                   F.sum("assists").alias("assists"))
-              .withColumn("points", derive_points()))
+    series = scatter_series(explore_filtered(career, teams, ranges))
     return series.select("name", "gp", "goals", "assists", "points",
                          highlight(term).alias("highlighted"))
 
@@ -256,3 +272,19 @@ from career qualify rank <= 5
 
 
 LEAGUE_TOP_SCORERS_SQL = _league_top_scorers_sql()
+
+FILTER_POINTS_RANGE_SQL = _over_careers("select * from career where goals + assists between 10 and 40")
+
+FILTER_OPTIONAL_COLUMN_SQL = _over_careers("select * from career where minutes between 0 and 20")
+
+SCORER_TOTALS_SQL = """
+select name, cast(sum(goals) as bigint) as goals, cast(sum(assists) as bigint) as assists,
+  cast(sum(goals) + sum(assists) as bigint) as points
+from player_history group by name
+"""
+
+SCATTER_SERIES_SQL = """
+select name, cast(sum(gp) as bigint) as gp, cast(sum(goals) as bigint) as goals,
+  cast(sum(assists) as bigint) as assists, cast(sum(goals) + sum(assists) as bigint) as points
+from player_history group by name
+"""
