@@ -14,7 +14,6 @@ from rinkstats.operators import approx, career, explore, history, identity
 from rinkstats.plans import backfill, grid, publish, refresh
 from rinkstats.session import scratch_path
 from rinkstats.sources import fetches, pages as page_tables, tables
-from rinkstats.sources.csv_dialect import read_career_csv, write_career_csv
 
 # The explorer selection the reports below run with: primary teams, inclusive
 # statistic ranges and a name search term.

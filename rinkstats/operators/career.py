@@ -156,7 +156,7 @@ def career_table(history: DataFrame, seasons: DataFrame, policy: str = "alphabet
     statistics, the latest year played and the primary team with its games.
 
     ``policy`` chooses the primary team: ``alphabetical`` (the first team in
-    binary code-point order, as the original rollup computes it) or
+    binary code-point order, the rule the published careers have always used) or
     ``most_games`` (the team with the most games, ties to the first team).
     With ``validate`` the job fails before rolling up when any line's season
     is unknown or has no year.

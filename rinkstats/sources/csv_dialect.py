@@ -1,4 +1,4 @@
-"""Headered CSV in the original export dialect.
+"""Headered CSV in the export dialect of the published files.
 
 Files carry the sites' column headers (``Name``, ``#``, ``Ass.``, ...). On read,
 columns are bound by header name (any order), read as text, and then typed:
@@ -82,7 +82,7 @@ def read_career_csv(spark: SparkSession, path: str, required: bool = False) -> D
 
 
 def write_csv(df: DataFrame, path: str, headers: Mapping[str, str]) -> None:
-    """Write ``df`` with the original headers, replacing whatever ``path`` held.
+    """Write ``df`` with the published headers, replacing whatever ``path`` held.
 
     ``headers`` maps header -> column name; columns without a header keep
     their name. Write errors propagate.
