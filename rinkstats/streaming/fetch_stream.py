@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rinkstats.functions.columns import url_host
-from rinkstats.operators.career import careers_from_pairs, team_rollup
+from rinkstats.operators.career import assert_known_seasons, careers_from_pairs, team_rollup
 from rinkstats.schemas import HISTORY_COLUMNS
 from rinkstats.session import checkpoint_root
 from rinkstats.sources.pages import first_tables, lines_of_tables
@@ -183,10 +183,13 @@ def start_streaming_career(fetches: DataFrame, cells: DataFrame, stored: DataFra
     lines of the pages it touched, then re-rolls only the affected players
     (those on the pages' previous or new lines) from the base plus the live
     lines, and writes their rows; a player left with no lines gets a row
-    marked ``gone``.
+    marked ``gone``. Like the batch rollup, it refuses to start when a stored
+    or streamed season is unknown or has no year.
     """
     spark = fetches.sparkSession
     checkpoint_root(spark)
+    # Careers need a year for every season, stored or streamed: fail before starting.
+    assert_known_seasons(stored.select("season_id").unionByName(cells.select("season_id")), seasons)
     base_path = f"{sink}/base_pairs"
     try:
         spark.read.parquet(base_path).limit(1).collect()
