@@ -31,17 +31,17 @@ def _chosen(history, leagues, divisions, pages):
 
 
 def fresh_lines(history: DataFrame, leagues: DataFrame, divisions: DataFrame,
-                pages: DataFrame) -> DataFrame:
+                pages: DataFrame, parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Season-L lines of every page's newest usable fetch."""
-    chosen, tables = _chosen(history, leagues, divisions, pages)
+    chosen, tables = parsed or _chosen(history, leagues, divisions, pages)
     return cell_lines(chosen, tables).select(*HISTORY_COLUMNS)
 
 
 def refresh_latest_season(history: DataFrame, leagues: DataFrame, divisions: DataFrame,
-                          pages: DataFrame) -> DataFrame:
+                          pages: DataFrame, parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The stored history with season L replaced by fresh lines."""
     kept = drop_latest_season(history).select(*HISTORY_COLUMNS)
-    return kept.unionByName(fresh_lines(history, leagues, divisions, pages))
+    return kept.unionByName(fresh_lines(history, leagues, divisions, pages, parsed))
 
 
 def _stored_rows_per_page(history: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def _stored_rows_per_page(history: DataFrame) -> DataFrame:
 
 
 def refresh_rejects(history: DataFrame, leagues: DataFrame, divisions: DataFrame,
-                    pages: DataFrame) -> DataFrame:
+                    pages: DataFrame, parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Season-L pages the refresh could not use, with the stored lines it therefore drops."""
-    chosen, tables = _chosen(history, leagues, divisions, pages)
+    chosen, tables = parsed or _chosen(history, leagues, divisions, pages)
     rejects = cell_rejects(chosen, tables)
     joined = rejects.join(_stored_rows_per_page(history), ["league_id", "division"], "left")
     return joined.select("league_id", "division_id", "url", "reason",
@@ -96,16 +96,23 @@ def run_weekly_refresh(history: DataFrame, leagues: DataFrame, divisions: DataFr
                        pages: DataFrame, out_root: str) -> DataFrame:
     """Write the refreshed history and its rejects report under ``out_root``.
 
-    The stored history is only read. The refreshed lines go to
+    The stored history is only read. The season's pages are parsed once for
+    both outputs (kept in memory, spilling to disk). The refreshed lines go to
     ``out_root/history`` (partitioned by season) and the unusable pages to
     ``out_root/rejects``; both are written with overwrite, so rerunning on the
     same input gives the same rows. Returns the written history.
     """
     spark = history.sparkSession
-    refresh_latest_season(history, leagues, divisions, pages) \
-        .write.mode("overwrite").partitionBy("season_id").parquet(f"{out_root}/history")
-    refresh_rejects(history, leagues, divisions, pages) \
-        .write.mode("overwrite").parquet(f"{out_root}/rejects")
+    chosen, tables = _chosen(history, leagues, divisions, pages)
+    # The season's parsed pages feed both outputs; keep them rather than parse twice.
+    tables = tables.persist()
+    try:
+        refresh_latest_season(history, leagues, divisions, pages, (chosen, tables)) \
+            .write.mode("overwrite").partitionBy("season_id").parquet(f"{out_root}/history")
+        refresh_rejects(history, leagues, divisions, pages, (chosen, tables)) \
+            .write.mode("overwrite").parquet(f"{out_root}/rejects")
+    finally:
+        tables.unpersist()
     return spark.read.parquet(f"{out_root}/history").select(*HISTORY_COLUMNS)
 
 
