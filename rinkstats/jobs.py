@@ -121,6 +121,10 @@ def season_leaders(spark: SparkSession, folder: str) -> DataFrame:
     return history.season_leaders(_hist(spark, folder))
 
 
+def season_scoring_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return history.season_scoring_rates(_hist(spark, folder))
+
+
 def league_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return history.league_coverage(tables.leagues(spark, folder), _hist(spark, folder))
 

@@ -154,6 +154,18 @@ def season_leaders(history: DataFrame) -> DataFrame:
     return ties_at_top(scored, keys, "points")
 
 
+def season_scoring_rates(history: DataFrame) -> DataFrame:
+    """Per league, season and named player: summed games, goals, assists and
+    points (goals + assists), and points per game from those sums (NULL
+    without games), rounded to two decimals like the printed figure."""
+    sums = (history.where(F.col("name").isNotNull()).groupBy("league_id", "season_id", "name")
+            .agg(*[zero_if_null(F.sum(c)).alias(c) for c in ("gp", "goals", "assists")]))
+    points = derive_points()
+    rate = F.when(F.col("gp") > 0, F.round(points / F.col("gp"), 2))
+    return sums.select("league_id", F.col("season_id").cast("int"), "name", "gp", "goals", "assists",
+                       points.alias("points"), rate.alias("points_per_game"))
+
+
 def league_coverage(leagues: DataFrame, history: DataFrame) -> DataFrame:
     """Per league: stored lines, seasons spanned and named players."""
     stats = history.groupBy("league_id").agg(
@@ -262,3 +274,12 @@ select l.league_id, l.backfill, count(h.league_id) as history_rows,
 from leagues l left join player_history h using (league_id)
 group by l.league_id, l.backfill
 """
+
+SEASON_SCORING_RATES_SQL = """
+select league_id, season_id, name, gp, goals, assists, goals + assists as points,
+  case when gp > 0 then round((goals + assists) / gp, 2) end as points_per_game
+from (
+  select league_id, season_id, name, cast(coalesce(sum(gp), 0) as bigint) as gp,
+    cast(coalesce(sum(goals), 0) as bigint) as goals, cast(coalesce(sum(assists), 0) as bigint) as assists
+  from player_history where name is not null group by league_id, season_id, name)
+"""
