@@ -71,3 +71,18 @@ def test_history_season_check(spark):
     assert got[0] == (1, True, None, False)
     assert got[99] == (1, False, None, False)
     assert got[12] == (4, True, 2008, True)
+
+
+def test_quarantine_splits_lines(spark, sf001, scratch):
+    from collections import Counter
+
+    from rinkstats.operators.history import history_quality, quarantine
+    from rinkstats.schemas import HISTORY_COLUMNS
+    from rinkstats.sources import tables
+    history = tables.history(spark, sf001)
+    quarantine(history, f"{scratch}/clean", f"{scratch}/flagged")
+    clean = spark.read.parquet(f"{scratch}/clean").select(*HISTORY_COLUMNS)
+    flagged = spark.read.parquet(f"{scratch}/flagged")
+    assert flagged.count() == history_quality(history).count()
+    together = clean.unionByName(flagged.select(*HISTORY_COLUMNS))
+    assert Counter(together.collect()) == Counter(history.collect())
