@@ -221,3 +221,64 @@ select c.league_id, c.division_id, max(l.last_ok) as last_success_at,
 from cells c left join log l using (url)
 group by c.league_id, c.division_id
 """
+
+
+# Reference SQL for the refresh and backfill plans (DuckDB). Besides the tables it reads
+# the views page_lines and page_fetch_rejects: the extracted lines and rejects of every
+# fetch, as :mod:`rinkstats.sources.pages` produces them.
+
+_NEWEST_FETCH = """
+newest as (
+  select url, fetch_id from (
+    select url, fetch_id, row_number() over (partition by url order by fetched_at desc, fetch_id desc) as rn
+    from stat_pages where status = 200) where rn = 1)"""
+
+_LATEST_CELLS = """
+latest as (select max(season_id) as l from player_history),
+cells as (
+  select x.league_id, cast((select l from latest) as int) as season_id, x.division_id, d.division,
+    'https://' || x.site_host || '/stats/players?league=' || cast(x.league_id as varchar)
+      || '&season=' || cast((select l from latest) as varchar) || '&level=' || x.division_id as url
+  from (select league_id, site_host, unnest(levels) as division_id from leagues) x
+  left join division_map d using (division_id))"""
+
+_BACKFILL_CELLS = """
+cells as (
+  select x.league_id, s.season_id, x.division_id, d.division,
+    'https://' || x.site_host || '/stats/players?league=' || cast(x.league_id as varchar)
+      || '&season=' || cast(s.season_id as varchar) || '&level=' || x.division_id as url
+  from (select league_id, site_host, unnest(levels) as division_id from leagues where backfill) x
+  cross join season_dim s left join division_map d using (division_id))"""
+
+_CELL_LINES = """
+select p.name, p.jersey, p.team, p.gp, p.goals, p.assists, p.hat_tricks, p.minutes, p.pts_per_game,
+  p.pts, c.season_id, c.division, c.league_id
+from cells c join newest n using (url) join page_lines p on p.fetch_id = n.fetch_id"""
+
+_CELL_REJECTS = """
+select c.*, case when n.fetch_id is null then 'missing' else r.reason end as reason
+from cells c left join newest n using (url) left join page_fetch_rejects r on r.fetch_id = n.fetch_id
+where n.fetch_id is null or r.reason is not null"""
+
+REFRESH_LATEST_SEASON_SQL = f"""
+with {_NEWEST_FETCH}, {_LATEST_CELLS}
+select * from player_history where season_id <> (select l from latest)
+union all {_CELL_LINES}
+"""
+
+REFRESH_REJECTS_SQL = f"""
+with {_NEWEST_FETCH}, {_LATEST_CELLS},
+rejects as ({_CELL_REJECTS}),
+stored as (
+  select league_id, division, count(*) as n from player_history
+  where season_id = (select l from latest) group by league_id, division)
+select r.league_id, r.division_id, r.url, r.reason, coalesce(s.n, 0) as stored_rows
+from rejects r left join stored s on s.league_id = r.league_id and s.division = r.division
+"""
+
+FULL_BACKFILL_SQL = f"with {_NEWEST_FETCH}, {_BACKFILL_CELLS} {_CELL_LINES}"
+
+SKIPPED_PAGES_SQL = f"""
+with {_NEWEST_FETCH}, {_BACKFILL_CELLS}
+select league_id, season_id, division_id, url, reason from ({_CELL_REJECTS})
+"""
