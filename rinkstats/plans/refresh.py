@@ -282,3 +282,38 @@ SKIPPED_PAGES_SQL = f"""
 with {_NEWEST_FETCH}, {_BACKFILL_CELLS}
 select league_id, season_id, division_id, url, reason from ({_CELL_REJECTS})
 """
+
+REFRESH_UPSERT_SQL = f"""
+with {_NEWEST_FETCH}, {_LATEST_CELLS},
+usable as (
+  select distinct c.league_id, c.division from cells c join newest n using (url)
+  where n.fetch_id not in (select fetch_id from page_fetch_rejects))
+select * from player_history where season_id <> (select l from latest)
+union all
+select h.* from player_history h
+where h.season_id = (select l from latest)
+  and not exists (select 1 from usable u where u.league_id = h.league_id and u.division = h.division)
+union all {_CELL_LINES}
+"""
+
+REFRESH_DIFF_SQL = f"""
+with {_NEWEST_FETCH}, {_LATEST_CELLS},
+fresh as ({_CELL_LINES}),
+old as (
+  select league_id, division, name, team, cast(sum(coalesce(gp, 0)) as bigint) as gp,
+    cast(sum(coalesce(pts, 0)) as bigint) as pts
+  from player_history where season_id = (select l from latest) group by all),
+new as (
+  select league_id, division, name, team, cast(sum(coalesce(gp, 0)) as bigint) as gp,
+    cast(sum(coalesce(pts, 0)) as bigint) as pts
+  from fresh group by all)
+select coalesce(o.league_id, n.league_id) as league_id, coalesce(o.division, n.division) as division,
+  case when o.league_id is null then n.name else o.name end as name,
+  case when o.league_id is null then n.team else o.team end as team,
+  o.gp as old_gp, o.pts as old_pts, n.gp as new_gp, n.pts as new_pts,
+  case when o.league_id is null then 'added' when n.league_id is null then 'removed'
+       when o.gp <> n.gp or o.pts <> n.pts then 'changed' else 'same' end as change
+from old o full outer join new n
+  on o.league_id = n.league_id and o.division = n.division
+  and o.name is not distinct from n.name and o.team is not distinct from n.team
+"""

@@ -18,6 +18,8 @@ CASES = {
     "refresh_rejects": (jobs.refresh_rejects, refresh.REFRESH_REJECTS_SQL),
     "full_backfill": (jobs.full_backfill, refresh.FULL_BACKFILL_SQL),
     "skipped_pages": (jobs.skipped_pages, refresh.SKIPPED_PAGES_SQL),
+    "refresh_upsert": (jobs.refresh_upsert, refresh.REFRESH_UPSERT_SQL),
+    "refresh_diff": (jobs.refresh_diff, refresh.REFRESH_DIFF_SQL),
 }
 
 
