@@ -21,19 +21,22 @@ def integral_strict(c: Column, type_name: str, what: str) -> Column:
     """Parse text such as ``11`` or ``11.0`` as an integer; fail on anything else.
 
     The text goes through a decimal, so a float-printed integer reads exactly.
-    A value that is not a number fails the cast; one with a fraction raises.
-    NULL stays NULL.
+    Text that is not a number, or has a fraction, raises an error whatever
+    the session's ANSI setting. NULL stays NULL.
     """
-    dec = F.trim(c).cast("decimal(38,6)")
+    dec = F.trim(c).try_cast("decimal(38,6)")
     return (F.when(c.isNull(), F.lit(None).cast(type_name))
-            .when(dec != F.floor(dec),
+            .when(dec.isNull() | (dec != F.floor(dec)),
                   F.raise_error(F.concat(F.lit(f"{what}: not an integer: "), c)))
             .otherwise(dec.cast(type_name)))
 
 
-def double_strict(c: Column) -> Column:
-    """Parse text as a double; an unreadable value fails the cast."""
-    return F.trim(c).cast("double")
+def double_strict(c: Column, what: str = "value") -> Column:
+    """Parse text as a double; unreadable text raises an error. NULL stays NULL."""
+    d = F.trim(c).try_cast("double")
+    return (F.when(c.isNull(), F.lit(None).cast("double"))
+            .when(d.isNull(), F.raise_error(F.concat(F.lit(f"{what}: not a number: "), c)))
+            .otherwise(d))
 
 
 def numeric_lenient(c: Column) -> Column:

@@ -62,7 +62,7 @@ def bind_columns(raw: DataFrame, headers: Mapping[str, str], schema: T.StructTyp
         if isinstance(field.dataType, (T.LongType, T.IntegerType)):
             typed = integral_strict(text, field.dataType.simpleString(), field.name)
         elif isinstance(field.dataType, T.DoubleType):
-            typed = double_strict(text)
+            typed = double_strict(text, field.name)
         else:
             typed = text.cast(field.dataType)
         out.append(typed.alias(field.name))

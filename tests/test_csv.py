@@ -75,3 +75,15 @@ def test_career_file_without_minutes(spark, scratch):
 def test_snapshot_missing_publication_is_empty_with_schema(spark, scratch):
     df = snapshot_load(spark, os.path.join(scratch, "nothing-here"))
     assert df.count() == 0 and df.columns[-1] == "loaded_at" and len(df.columns) == 11
+
+
+def test_unreadable_number_fails_without_ansi_mode(spark, scratch):
+    path = _write(os.path.join(scratch, "bad2"), "part-0.csv",
+                  "SeasonID,Season,Year,SeasonName\n11,Winter,20x7,Winter 2007\n")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            read_seasons_csv(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
