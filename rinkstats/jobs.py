@@ -368,8 +368,11 @@ def career_refresh_delta(spark: SparkSession, folder: str) -> DataFrame:
     hist, leagues, divisions, pages = _refresh_inputs(spark, folder)
     seasons = tables.seasons(spark, folder)
     refreshed = refresh.refresh_latest_season(hist, leagues, divisions, pages)
-    return refresh.career_refresh_delta(career.career_table(hist, seasons),
-                                        career.career_table(refreshed, seasons))
+    before = career.career_table(hist, seasons)
+    # The refreshed history holds only seasons of the stored one, checked just above,
+    # so its rollup skips a second check (which would parse the pages once more).
+    after = career.career_table(refreshed, seasons, validate=False)
+    return refresh.career_refresh_delta(before, after)
 
 
 def refresh_and_publish(spark: SparkSession, folder: str, full: bool = False,
