@@ -35,7 +35,8 @@ from tokenizers import Tokenizer
 from rinkstats.session import checkpoint_root
 
 SEQUENCE = 2048
-REMEMBERED = 400_000
+# Parts remembered by a worker before it starts anew.
+REMEMBERED = 1_000_000
 ROWS_PER_BATCH = 256
 # Pieces numbered together within one length.
 NUMBERED_TOGETHER = 200_000
@@ -51,15 +52,35 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _encode_new(self, parts: set[str]) -> None:
+        """Remember the ids of new parts, most of them by way of a plainer part.
+
+        A word and a comma or full stop after it are tokens of their own, and case
+        doesn't matter, so "The," has the ids of "the" and of ",".
+        """
+        derived, plain = [], set()
+        for part in parts:
+            stem, mark = (part[:-1], part[-1]) if part[-1:] in (",", ".") and part[-2:-1].isalnum() else (part, "")
+            stem = stem.lower() if stem.isascii() else stem
+            if mark or stem != part:
+                derived.append((part, stem, mark))
+            plain.update(x for x in (stem, mark) if x not in self.known)
+        # Lower-case Latin letters need no normalising and no splitting.
+        words = {w for w in plain if w.isascii() and w.isalpha()}
+        for word in words:
+            self.known[word] = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        others = list(plain - words)
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((part, np.array(ids.ids, "<u4").tobytes()) for part, ids in zip(others, found))
+        self.known.update((part, self.known[stem] + self.known[mark]) for part, stem, mark in derived)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = {"": b""}
         parts = [text.split(" ") for text in texts]
-        new = list({p for text in parts for p in text if p not in self.known})
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((part, np.array(ids.ids, "<u4").tobytes()) for part, ids in zip(new, found))
+        self._encode_new({p for text in parts for p in text if p not in self.known})
         return [b"".join(map(self.known.__getitem__, text)) for text in parts]
 
 

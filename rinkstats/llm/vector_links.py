@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkstats.llm.local_groups import deal_out, unite
 from rinkstats.operators.components import linked_components
 from rinkstats.session import checkpoint_root
 
@@ -87,19 +88,6 @@ def _windows(end: np.ndarray, value: np.ndarray, row: np.ndarray, queries: np.nd
     return count, first
 
 
-def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give the linked rows ``a`` and ``b``, and all that hang on them, one root each."""
-    while len(a):
-        left, right = root[a], root[b]
-        lower = np.minimum(left, right)
-        np.minimum.at(root, left, lower)
-        np.minimum.at(root, right, lower)
-        while (root != root[root]).any():
-            root[:] = root[root]
-        apart = root[a] != root[b]
-        a, b = a[apart], b[apart]
-
-
 def link_table(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                cosine: float = SIMILARITY) -> DataFrame:
     """Per row: its id, ``n_links`` (other rows linked directly), ``component_id``, ``kept``.
@@ -138,13 +126,7 @@ def link_table(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     placed = same.mapInPandas(project, f"rep {kind}, copies long, v array<double>, size int, "
                                        "ends array<int>, values array<float>").checkpoint()
     # Large ends are dealt out by pairs of blocks; most ends are one block.
-    blocks = (placed.select("size", F.explode("ends").alias("end")).groupBy("size", "end")
-              .agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1).drop("n"))
-    entries = (placed.select("*", F.explode("ends").alias("end")).join(blocks, ["size", "end"])
-               .withColumn("block", F.pmod(F.xxhash64("rep", "end"), F.col("blocks")).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    entries = deal_out(placed.select("*", F.explode("ends").alias("end")), ["size", "end"], "rep", BLOCK)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         here, size = int(group["end"].iloc[0]), len(group)
@@ -168,7 +150,7 @@ def link_table(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "em
                 near = np.einsum("ij,ij->i", v[queries[a]], v[b]) >= cosine
                 a, b = queries[a[near]], b[near]
                 links += np.bincount(a, copies[b], size).astype(np.int64)
-                _unite(root, a, b)
+                unite(root, a, b)
         some = links > 0
         return pd.DataFrame({"rep": reps[some], "links": links[some], "linked": reps[root[some]]})
 

@@ -8,9 +8,10 @@ probability Jaccard similarity of their weighted shingles. Bands of registers
 give candidate pairs, and the pairs are verified by the Jaccard similarity of
 their distinct shingles.
 
-Documents with the same words in the same order are handled as one. A band's
-documents are first compared with one of them, which keeps the pairs in
-proportion to the documents; what that leaves apart is then compared in pairs.
+Documents with the same words in the same order are handled as one. The
+documents of a band are first compared with one of them, another in each band,
+which keeps the pairs in proportion to the documents; a band that this leaves
+apart is then compared whole, in blocks, inside its tasks.
 
 Defined results: words are runs of letters and digits without regard to case; a
 text of one to four words is one shingle; a text without words (NULL, empty)
@@ -25,9 +26,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkstats.llm.local_groups import deal_out, unite
 from rinkstats.operators.components import linked_components
 from rinkstats.session import checkpoint_root
 
@@ -35,6 +37,11 @@ WORD = re.compile(r"\w+")
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 REGISTERS, BANDS, BAND_REGISTERS = 128, 32, 7
 ROWS_PER_BATCH, REMEMBERED = 256, 500_000
+# Documents of one band that a task compares with each other or with as many others.
+BLOCK = 400
+# Of the registers' lowest bits, those that may differ in a compared pair. At a
+# similarity of 0.8 about 13 of 128 do; more than 30 come once in a million pairs.
+MOST_DIFFERENT_BITS = 30
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -114,8 +121,10 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows, words = rows[some], [w for w in words if w]
             content = [hashlib.blake2b(" ".join(w).encode("utf-8", "replace"), digest_size=16).digest() for w in words]
             if words:
-                keys = band_keys(signatures([shingles(w) for w in words]))
-                yield pd.DataFrame({"id": rows["id"].to_numpy(), "content": content, "bands": list(keys)})
+                found = signatures([shingles(w) for w in words])
+                bits = np.packbits((_mix(found) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+                yield pd.DataFrame({"id": rows["id"].to_numpy(), "content": content, "bits": list(bits),
+                                    "bands": list(band_keys(found))})
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,6 +139,12 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[found, ["a", "b"]]
 
 
+def _alike(a: str, b: str) -> Column:
+    """Whether two documents' registers agree as often as near duplicates' do."""
+    different = (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(REGISTERS // 64))
+    return sum(different, F.lit(0)) <= MOST_DIFFERENT_BITS
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts have a similarity of at least 0.8."""
     kind = pairs.schema["a"].dataType.simpleString()
@@ -138,6 +153,32 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_b.select("a", "b", "text_a", "text_b").mapInPandas(_verify, f"a {kind}, b {kind}").checkpoint()
 
 
+def _link_band(group: pd.DataFrame) -> pd.DataFrame:
+    """A link from each document with near duplicates here to one of its group."""
+    ids = group["id"].to_numpy()
+    sets = [np.unique(shingles(WORD.findall((t or "").lower()))) for t in group["text"]]
+    sizes = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), sizes)
+    shingle, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shared shingles, counted by matrix products over some thousand shingles at a time.
+    shared = times > 1
+    place = np.cumsum(shared) - 1
+    row, column = row[shared[column]], place[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(shared.sum()), 4096):
+        low, high = np.searchsorted(column, [first, first + 4096])
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[row[low:high], column[low:high] - first] = 1
+        both += holds @ holds.T
+    a, b = np.nonzero(np.triu(both >= SIMILARITY * (sizes[:, None] + sizes - both), 1))
+    root = np.arange(len(sets))
+    unite(root, a, b)
+    linked = root != np.arange(len(sets))
+    return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: its id, ``group_id`` (the group's smallest id), ``group_size``, ``kept``.
 
@@ -149,29 +190,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     known = rows.where(F.col("id").isNotNull())
     kind = rows.schema["id"].dataType.simpleString()
-    sketches = known.mapInPandas(_sketch, f"id {kind}, content binary, bands array<long>").checkpoint()
+    sketches = known.mapInPandas(_sketch, f"id {kind}, content binary, bits array<long>, bands array<long>").checkpoint()
     classes = sketches.groupBy("content").agg(F.min("id").alias("rep"))
     members = sketches.select("id", "content").join(classes, "content").select("id", "rep")
     entries = (sketches.join(classes.select(F.col("rep").alias("id")), "id")
                .select("id", F.explode("bands").alias("band")).distinct())
-    shared = (entries.groupBy("band").agg(F.min("id").alias("centre"), F.count(F.lit(1)).alias("n"))
+    shared = (entries.groupBy("band").agg(F.min_by("id", F.xxhash64("id", "band")).alias("centre"), F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1).select("band", "centre"))
-    banded = entries.join(shared, "band").checkpoint()
-    tried = (banded.where(F.col("id") != F.col("centre"))
-             .select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct())
+    bits = sketches.select("id", "bits")
+    banded = entries.join(shared, "band").join(bits, "id").checkpoint()
+    centres = bits.select(F.col("id").alias("centre"), F.col("bits").alias("centre_bits"))
+    tried = (banded.where(F.col("id") != F.col("centre")).join(centres, "centre").where(_alike("bits", "centre_bits"))
+             .select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct())
     links = _similar(tried, known)
-    # What one comparison with the centre left apart is compared in pairs.
+    # What one comparison with a centre left apart is compared in pairs, inside the tasks.
     found = linked_components(links)
     placed = (banded.join(found, F.col("id") == F.col("node"), "left")
               .select("band", "id", F.coalesce("component", "id").alias("component")))
     open_bands = (placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                   .where(F.col("x") != F.col("y")).select("band"))
-    apart = placed.join(open_bands, "band")
-    left, right = (apart.select("band", F.col("id").alias(i), F.col("component").alias(c))
-                   for i, c in (("a", "ca"), ("b", "cb")))
-    rest = (left.join(right, "band").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")))
-            .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
-    links = links.unionByName(_similar(rest, known))
+    apart = deal_out(placed.join(open_bands, "band"), ["band"], "id", BLOCK).join(known, "id")
+    more = apart.groupBy("band", "low", "high").applyInPandas(_link_band, f"a {kind}, b {kind}")
+    links = links.unionByName(more.distinct())
     groups = linked_components(links)
     placed = (rows.select("id").join(members.distinct(), "id", "left")
               .withColumn("rep", F.coalesce("rep", "id"))
