@@ -21,10 +21,12 @@ separator, so an empty one has one token.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -41,6 +43,11 @@ ROWS_PER_BATCH = 256
 # Pieces numbered together within one length.
 NUMBERED_TOGETHER = 200_000
 
+# Byte-level vocabularies write a byte as its Latin-1 character where that is
+# visible, and the others, in order, as the characters from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+
 
 class WordIds:
     """Token ids of texts as little-endian 32-bit integers.
@@ -63,14 +70,17 @@ class WordIds:
         derived, plain = [], set()
         for part in parts:
             stem, mark = (part[:-1], part[-1]) if part[-1:] in (",", ".") and part[-2:-1].isalnum() else (part, "")
-            stem = stem.lower() if stem.isascii() else stem
+            if is_normalized("NFC", stem):
+                stem = stem.lower() if stem.isascii() else "".join(map(str.lower, stem))
             if mark or stem != part:
                 derived.append((part, stem, mark))
             plain.update(x for x in (stem, mark) if x not in self.known)
-        # Lower-case Latin letters need no normalising and no splitting.
-        words = {w for w in plain if w.isascii() and w.isalpha()}
+        # Lower-case letters need no more normalising and no splitting.
+        words = {w for w in plain if w.isalpha() and is_normalized("NFC", w) and w == "".join(map(str.lower, w))}
+        tokenize = self.tokenizer.model.tokenize
         for word in words:
-            self.known[word] = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+            signs = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+            self.known[word] = array("I", [t.id for t in tokenize(signs)]).tobytes()
         others = list(plain - words)
         found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
         self.known.update((part, np.array(ids.ids, "<u4").tobytes()) for part, ids in zip(others, found))
