@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +33,7 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
           r"|\s+(?!\S)|\s+")
 ROWS_PER_BATCH = 256
 # Entries kept by each memo before it starts anew; this bounds a worker's memory.
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 
 
 class BytePairs:
@@ -53,7 +54,7 @@ class BytePairs:
         self.table = pa.array(by_id, pa.large_binary())
         self.neighbours: dict[tuple[int, int], bool] = {}
         self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str) -> BytePairs:
@@ -112,11 +113,11 @@ class BytePairs:
                 if (word := self.words.get(piece)) is None:
                     if len(self.words) >= REMEMBERED:
                         self.words.clear()
-                    word = self.encode_piece(piece.encode())
+                    word = array("i", self.encode_piece(piece.encode())).tobytes()
                     if len(piece) <= 64:
                         self.words[piece] = word
-                found += word
-            ids = np.array(found, np.int32).tobytes()
+                found.append(word)
+            ids = b"".join(found)
             if len(chunk) <= 64:
                 self.chunks[chunk] = ids
         return ids
