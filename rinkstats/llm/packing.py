@@ -69,7 +69,8 @@ class WordIds:
         """
         derived, plain = [], set()
         for part in parts:
-            stem, mark = (part[:-1], part[-1]) if part[-1:] in (",", ".") and part[-2:-1].isalnum() else (part, "")
+            marked = part[-1:] in (",", ".") and part[-2:-1].lower().isalnum()
+            stem, mark = (part[:-1], part[-1]) if marked else (part, "")
             if is_normalized("NFC", stem):
                 stem = stem.lower() if stem.isascii() else "".join(map(str.lower, stem))
             if mark or stem != part:
