@@ -49,11 +49,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         written = write_backfill(tables.leagues(spark, t), tables.seasons(spark, t),
                                  tables.divisions(spark, t), tables.pages(spark, t), args.out,
-                                 rejects_path=f"{args.out.rstrip('/')}-rejects", batches=args.batches)
+                                 batches=args.batches)
         print(f"backfill holds {written.count()} lines at {args.out}")
     else:
         career_table(tables.history(spark, t), tables.seasons(spark, t), args.policy) \
-            .write.mode("overwrite").parquet(args.out)
+            .write.parquet(args.out)
         print(f"careers written to {args.out}")
 
 

@@ -39,10 +39,10 @@ def double_strict(c: Column, what: str = "value") -> Column:
             .otherwise(d))
 
 
-def numeric_lenient(c: Column) -> Column:
+def numeric_lenient(c: Column, type_name: str = "double") -> Column:
     """Cast to a number; unreadable values and NaN become NULL."""
-    d = c.try_cast("double")
-    return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d)
+    number = c.try_cast(type_name)
+    return F.when(~F.isnan(number), number) if type_name == "double" else number
 
 
 def page_url(site_host: Column, league_id: Column, season_id: Column,

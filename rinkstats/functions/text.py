@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 import unicodedata
+from html.entities import html5
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Named HTML character references decoded in page cells, with the character
-# each stands for. Numeric references (&#233; and &#xE9;) are decoded from
-# their code point; an unknown name is left as written.
-NAMED_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ",
-    "ndash": "–", "mdash": "—", "hellip": "…", "middot": "·",
-    "lsquo": "‘", "rsquo": "’", "ldquo": "“", "rdquo": "”",
-    "laquo": "«", "raquo": "»", "copy": "©", "reg": "®",
-    "trade": "™", "deg": "°", "shy": "­",
-}
+# Named HTML character references decoded in page cells, with the characters each
+# stands for: every name of the HTML standard that ends with a semicolon. Numeric
+# references (&#233; and &#xE9;) are decoded from their code point; an unknown
+# name is left as written.
+NAMED_ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
 
 ENTITY_PATTERN = r"&(?:#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,7}|[A-Za-z][A-Za-z0-9]{1,31});"
 
@@ -63,7 +59,9 @@ def decode_entities(text: Column) -> Column:
     pieces are joined again. Text without ``&`` is returned as is. ``text``
     should be a plain column or lambda variable.
     """
-    named = F.create_map(*[x for k, v in NAMED_ENTITIES.items() for x in (F.lit(k), F.lit(v))])
+    # One text literal, which Spark turns into a map once, keeps the expression small.
+    pairs = "\x02".join(f"{name}\x01{sign}" for name, sign in NAMED_ENTITIES.items())
+    named = F.str_to_map(F.lit(pairs), F.lit("\x02"), F.lit("\x01"))
     refs = F.regexp_extract_all(text, F.lit(ENTITY_PATTERN), 0)
     coded = F.transform(refs, lambda r: F.struct(r.alias("ref"),
                                                  _reference_codepoint(r).alias("cp")))
@@ -107,7 +105,7 @@ def fold_text(value: str | None) -> str | None:
     if value is None:
         return None
     decomposed = unicodedata.normalize("NFKD", value)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    stripped = "".join(ch for ch in decomposed if unicodedata.category(ch)[0] != "M")
     return " ".join(stripped.casefold().split())
 
 

@@ -9,12 +9,16 @@ checkpoint folder unless a path is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rinkstats.operators import approx, career, explore, history, identity
 from rinkstats.plans import backfill, grid, publish, refresh
+from rinkstats.schemas import HISTORY
 from rinkstats.session import scratch_path
 from rinkstats.sources import fetches, pages as page_tables, tables
-from rinkstats.sources.recovering import recovered_page_lines
+
+FLAGGED = T.StructType([*HISTORY.fields, T.StructField("issues", T.ArrayType(T.StringType()))])
 
 # The explorer selection the reports below run with: primary teams, inclusive
 # statistic ranges and a name search term.
@@ -103,9 +107,11 @@ def history_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return history.history_duplicates(_hist(spark, folder))
 
 
-def history_quality(spark: SparkSession, folder: str) -> DataFrame:
+def history_quality(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """History lines failing a consistency check, with the failed checks."""
-    return history.history_quality(_hist(spark, folder))
+    path = path or scratch_path(spark, "quality")
+    history.quarantine(_hist(spark, folder), f"{path}/clean", f"{path}/flagged")
+    return spark.read.schema(FLAGGED).parquet(f"{path}/flagged").select(*FLAGGED.fieldNames())
 
 
 def season_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,14 +299,12 @@ def latest_fetch_per_page(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Player lines of every successful fetch's statistics table."""
-    return page_tables.page_lines(grid.spread(tables.pages(spark, folder)
-                                              .select("fetch_id", "status", "html")))
+    return page_tables.page_lines(tables.pages(spark, folder).select("fetch_id", "status", "html"))
 
 
 def page_fetch_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Fetches without a usable statistics table, with the reason."""
-    return page_tables.page_fetch_rejects(grid.spread(tables.pages(spark, folder)
-                                                      .select("fetch_id", "url", "status", "html")))
+    return page_tables.page_fetch_rejects(tables.pages(spark, folder).select("fetch_id", "url", "status", "html"))
 
 
 def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,9 +317,9 @@ def late_fetches(spark: SparkSession, folder: str) -> DataFrame:
     return fetches.late_fetches(tables.pages(spark, folder))
 
 
-def full_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """History lines rebuilt from the pages of every backfill league."""
-    return backfill.full_backfill(*_page_inputs(spark, folder))
+def full_backfill(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """History of every backfill league, rebuilt from its pages and written by season; resumes under the same path."""
+    return backfill.write_backfill(*_page_inputs(spark, folder), path=path or scratch_path(spark, "backfill"))
 
 
 def skipped_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,13 +327,6 @@ def skipped_pages(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.skipped_pages(*_page_inputs(spark, folder))
 
 
-def write_full_backfill(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Resumable backfill written as a table partitioned by season; returns the table."""
-    path = path or scratch_path(spark, "backfill")
-    return backfill.write_backfill(*_page_inputs(spark, folder), path=path,
-                                   rejects_path=f"{path}-rejects")
-
-
 # Weekly refresh.
 
 def _refresh_inputs(spark, folder):
@@ -337,14 +334,14 @@ def _refresh_inputs(spark, folder):
             tables.divisions(spark, folder), tables.pages(spark, folder))
 
 
-def refresh_latest_season(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored history with the latest season replaced by fresh page lines."""
-    return refresh.refresh_latest_season(*_refresh_inputs(spark, folder))
+def refresh_latest_season(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The stored history with the latest season replaced by fresh page lines, written with its rejects."""
+    return refresh.run_weekly_refresh(*_refresh_inputs(spark, folder), path or scratch_path(spark, "refresh"))
 
 
-def refresh_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored history with the latest season merged page by page."""
-    return refresh.refresh_upsert(*_refresh_inputs(spark, folder))
+def refresh_upsert(spark: SparkSession, folder: str, path: str | None = None, version: str = "1") -> DataFrame:
+    """The stored history with the latest season merged page by page, written as a new version."""
+    return refresh.run_upsert(*_refresh_inputs(spark, folder), path or scratch_path(spark, "upsert"), version)
 
 
 def refresh_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,12 +364,15 @@ def career_refresh_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Career rows the weekly refresh changes, with games and points before and after."""
     hist, leagues, divisions, pages = _refresh_inputs(spark, folder)
     seasons = tables.seasons(spark, folder)
-    refreshed = refresh.refresh_latest_season(hist, leagues, divisions, pages)
-    before = career.career_table(hist, seasons)
-    # The refreshed history holds only seasons of the stored one, checked just above,
-    # so its rollup skips a second check (which would parse the pages once more).
-    after = career.career_table(refreshed, seasons, validate=False)
-    return refresh.career_refresh_delta(before, after)
+    career.assert_known_seasons(hist, seasons)
+    fresh = refresh.fresh_lines(hist, leagues, divisions, pages).checkpoint()
+    # Only players with a latest-season line, stored or fresh, can change.
+    names = history.of_latest_season(hist).select("name").union(fresh.select("name")).distinct()
+    touched = hist.join(names, "name", "left_semi")
+    latest = history.latest_season_value(hist)
+    after = touched.where(F.col("season_id") != latest).select(*fresh.columns).unionByName(fresh)
+    return refresh.career_refresh_delta(career.career_table(touched, seasons, validate=False),
+                                        career.career_table(after, seasons, validate=False))
 
 
 def refresh_and_publish(spark: SparkSession, folder: str, full: bool = False,
@@ -391,11 +391,6 @@ def career_csv_export(spark: SparkSession, folder: str, path: str | None = None)
     return publish.publish_careers(_careers(spark, folder), path)
 
 
-def html_tables_full_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Player lines of every successful fetch, recovering malformed tables as a browser would."""
-    return recovered_page_lines(grid.spread(tables.pages(spark, folder).select("fetch_id", "status", "html")))
-
-
 def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Which league and printed name belong to the same person (spelling variants within a league)."""
+    """Which league and printed name belong to the same person (spellings, leagues, jerseys and teams)."""
     return identity.player_identities(_hist(spark, folder))

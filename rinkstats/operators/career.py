@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkstats.functions.columns import zero_if_null
-from rinkstats.operators.dims import checked_broadcast
 
 STATS = ("gp", "goals", "assists", "hat_tricks", "minutes", "pts")
 POLICIES = ("alphabetical", "most_games")
@@ -32,7 +31,7 @@ class UnknownSeasonError(ValueError):
 
 def season_lines(history: DataFrame, seasons: DataFrame) -> DataFrame:
     """History lines with their season's ``year`` and ``season_name`` (NULL when unknown)."""
-    dim = checked_broadcast(seasons.select("season_id", "year", "season_name"))
+    dim = seasons.select("season_id", "year", "season_name")
     return history.join(dim, "season_id", "left").select(*history.columns, "year", "season_name")
 
 
@@ -40,8 +39,7 @@ def history_season_check(history: DataFrame, seasons: DataFrame) -> DataFrame:
     """One row per season id of the history: its line count, whether the dimension
     knows it, its year, and ``ok`` = known with a year."""
     per_season = history.groupBy("season_id").agg(F.count(F.lit(1)).alias("rows"))
-    dim = checked_broadcast(seasons.select("season_id", "year",
-                                           F.lit(True).alias("known")))
+    dim = seasons.select("season_id", "year", F.lit(True).alias("known"))
     checked = per_season.join(dim, "season_id", "left")
     known = F.coalesce(F.col("known"), F.lit(False))
     return checked.select(

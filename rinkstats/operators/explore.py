@@ -15,7 +15,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkstats.functions.columns import derive_points
+from rinkstats.functions.columns import derive_points, zero_if_null
 from rinkstats.operators.ranking import global_position, top_k, top_k_per_group
 
 SEARCHED = "Searched Player"
@@ -138,19 +138,20 @@ def leaderboard(career: DataFrame) -> DataFrame:
     return global_position(career, leaderboard_order())
 
 
+def _totals_by_name(filtered: DataFrame, *statistics: str) -> DataFrame:
+    """Sums per name, NULL statistics counting as 0; lines without a name belong to nobody."""
+    return (filtered.where(F.col("name").isNotNull()).groupBy("name")
+            .agg(*(zero_if_null(F.sum(c)).alias(c) for c in statistics)).withColumn("points", derive_points()))
+
+
 def scorer_totals(filtered: DataFrame) -> DataFrame:
     """Goals, assists and points (goals + assists) per name."""
-    return (filtered.groupBy("name")
-            .agg(F.sum("goals").alias("goals"), F.sum("assists").alias("assists"))
-            .withColumn("points", derive_points()))
+    return _totals_by_name(filtered, "goals", "assists")
 
 
 def scatter_series(filtered: DataFrame) -> DataFrame:
     """Games, goals, assists and points (goals + assists) per name."""
-    return (filtered.groupBy("name")
-            .agg(F.sum("gp").alias("gp"), F.sum("goals").alias("goals"),
-                 F.sum("assists").alias("assists"))
-            .withColumn("points", derive_points()))
+    return _totals_by_name(filtered, "gp", "goals", "assists")
 
 
 def top_scorers(filtered: DataFrame, k: int = 10) -> DataFrame:
@@ -278,13 +279,14 @@ FILTER_POINTS_RANGE_SQL = _over_careers("select * from career where goals + assi
 FILTER_OPTIONAL_COLUMN_SQL = _over_careers("select * from career where minutes between 0 and 20")
 
 SCORER_TOTALS_SQL = """
-select name, cast(sum(goals) as bigint) as goals, cast(sum(assists) as bigint) as assists,
-  cast(sum(goals) + sum(assists) as bigint) as points
-from player_history group by name
+select name, cast(coalesce(sum(goals), 0) as bigint) as goals, cast(coalesce(sum(assists), 0) as bigint) as assists,
+  cast(coalesce(sum(goals), 0) + coalesce(sum(assists), 0) as bigint) as points
+from player_history where name is not null group by name
 """
 
 SCATTER_SERIES_SQL = """
-select name, cast(sum(gp) as bigint) as gp, cast(sum(goals) as bigint) as goals,
-  cast(sum(assists) as bigint) as assists, cast(sum(goals) + sum(assists) as bigint) as points
-from player_history group by name
+select name, cast(coalesce(sum(gp), 0) as bigint) as gp, cast(coalesce(sum(goals), 0) as bigint) as goals,
+  cast(coalesce(sum(assists), 0) as bigint) as assists,
+  cast(coalesce(sum(goals), 0) + coalesce(sum(assists), 0) as bigint) as points
+from player_history where name is not null group by name
 """

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkstats.functions.columns import derive_points, zero_if_null
-from rinkstats.operators.dims import checked_broadcast
 from rinkstats.operators.ranking import ties_at_top
 from rinkstats.schemas import HISTORY_COLUMNS
 
@@ -68,12 +67,12 @@ def history_quality(history: DataFrame) -> DataFrame:
 
 
 def quarantine(history: DataFrame, clean_path: str, flagged_path: str) -> None:
-    """Write clean and flagged lines apart, both partitioned by season, in one pass each."""
+    """Write clean and flagged lines apart, both partitioned by season, to new folders."""
     checked = with_issues(history)
     (checked.where(F.size("issues") == 0).drop("issues")
-     .write.mode("overwrite").partitionBy("season_id").parquet(clean_path))
+     .write.partitionBy("season_id").parquet(clean_path))
     (checked.where(F.size("issues") > 0)
-     .write.mode("overwrite").partitionBy("season_id").parquet(flagged_path))
+     .write.partitionBy("season_id").parquet(flagged_path))
 
 
 def season_summary(history: DataFrame, seasons: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def season_summary(history: DataFrame, seasons: DataFrame) -> DataFrame:
 def player_season_trend(history: DataFrame, seasons: DataFrame) -> DataFrame:
     """Per player and calendar year: games, goals, assists and points, with the
     change from the player's previous year played."""
-    dim = checked_broadcast(seasons.select("season_id", "year"))
+    dim = seasons.select("season_id", "year")
     lines = history.where(F.col("name").isNotNull()).join(dim, "season_id", "inner") \
         .where(F.col("year").isNotNull())
     yearly = lines.groupBy("name", "year").agg(

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rinkstats.operators.career import assert_known_seasons, career_table
-from rinkstats.plans.backfill import full_backfill
+from rinkstats.plans.backfill import write_backfill
 from rinkstats.plans.refresh import run_weekly_refresh
 from rinkstats.schemas import HISTORY_COLUMNS
 from rinkstats.sources.csv_dialect import read_career_csv, write_career_csv
 
 
 def publish_careers(career: DataFrame, path: str) -> DataFrame:
-    """Publish careers as one headered CSV data set at ``path`` (replacing the
-    previous one) and return the data read back."""
+    """Publish careers as one headered CSV data set at ``path`` (in place of the
+    previous one for its readers) and return the data read back."""
     write_career_csv(career, path)
     return read_career_csv(career.sparkSession, path, required=True)
 
@@ -32,7 +32,7 @@ def refresh_and_publish(history: DataFrame, seasons: DataFrame, leagues: DataFra
     """
     base = history.select(*HISTORY_COLUMNS)
     if full:
-        base = base.unionByName(full_backfill(leagues, seasons, divisions, pages))
+        base = base.unionByName(write_backfill(leagues, seasons, divisions, pages, f"{work_path}/backfill"))
     stored = run_weekly_refresh(base, leagues, divisions, pages, work_path)
     assert_known_seasons(stored, seasons)
     return publish_careers(career_table(stored, seasons, policy, validate=False), publish_path)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkstats.functions.columns import zero_if_null
-from rinkstats.operators.career import career_table
 from rinkstats.operators.history import drop_latest_season, latest_season_value, of_latest_season
 from rinkstats.plans.grid import cell_lines, cell_rejects, choose_fetches, chosen_tables, season_cells
 from rinkstats.schemas import HISTORY_COLUMNS
@@ -60,11 +59,11 @@ def refresh_rejects(history: DataFrame, leagues: DataFrame, divisions: DataFrame
 
 
 def refresh_upsert(history: DataFrame, leagues: DataFrame, divisions: DataFrame,
-                   pages: DataFrame) -> DataFrame:
+                   pages: DataFrame, parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Merge season L page by page: a page with a usable fresh fetch replaces
     the stored season-L lines of its league and division (even with no body
     rows); other stored season-L lines stay as stored."""
-    chosen, tables = _chosen(history, leagues, divisions, pages)
+    chosen, tables = parsed or _chosen(history, leagues, divisions, pages)
     usable = (chosen.join(tables.select("fetch_id", "reason"), "fetch_id")
               .where(F.col("reason").isNull()).select("league_id", "division").distinct())
     current = of_latest_season(history)
@@ -75,12 +74,6 @@ def refresh_upsert(history: DataFrame, leagues: DataFrame, divisions: DataFrame,
             .unionByName(fresh))
 
 
-def upsert_kept_pages(history: DataFrame, leagues: DataFrame, divisions: DataFrame,
-                      pages: DataFrame) -> DataFrame:
-    """Report for :func:`refresh_upsert`: the season-L pages that kept their stored lines."""
-    return refresh_rejects(history, leagues, divisions, pages)
-
-
 def write_history_version(history: DataFrame, root: str, version: str) -> str:
     """Write a history as a new version folder of a history table; returns its path.
 
@@ -99,8 +92,7 @@ def run_weekly_refresh(history: DataFrame, leagues: DataFrame, divisions: DataFr
     The stored history is only read. The season's pages are parsed once for
     both outputs (kept in memory, spilling to disk). The refreshed lines go to
     ``out_root/history`` (partitioned by season) and the unusable pages to
-    ``out_root/rejects``; both are written with overwrite, so rerunning on the
-    same input gives the same rows. Returns the written history.
+    ``out_root/rejects``; neither may exist yet. Returns the written history.
     """
     spark = history.sparkSession
     chosen, tables = _chosen(history, leagues, divisions, pages)
@@ -108,9 +100,9 @@ def run_weekly_refresh(history: DataFrame, leagues: DataFrame, divisions: DataFr
     tables = tables.persist()
     try:
         refresh_latest_season(history, leagues, divisions, pages, (chosen, tables)) \
-            .write.mode("overwrite").partitionBy("season_id").parquet(f"{out_root}/history")
+            .write.partitionBy("season_id").parquet(f"{out_root}/history")
         refresh_rejects(history, leagues, divisions, pages, (chosen, tables)) \
-            .write.mode("overwrite").parquet(f"{out_root}/rejects")
+            .write.parquet(f"{out_root}/rejects")
     finally:
         tables.unpersist()
     return spark.read.parquet(f"{out_root}/history").select(*HISTORY_COLUMNS)
@@ -121,9 +113,14 @@ def run_upsert(history: DataFrame, leagues: DataFrame, divisions: DataFrame,
     """Write the page-by-page merge as a new version of the history table,
     with a report of the season pages that kept their stored lines."""
     spark = history.sparkSession
-    path = write_history_version(refresh_upsert(history, leagues, divisions, pages), table_root, version)
-    upsert_kept_pages(history, leagues, divisions, pages) \
-        .write.mode("errorifexists").parquet(f"{path}-kept-pages")
+    chosen, tables = _chosen(history, leagues, divisions, pages)
+    parsed = (chosen, tables.persist())
+    try:
+        merged = refresh_upsert(history, leagues, divisions, pages, parsed)
+        path = write_history_version(merged, table_root, version)
+        refresh_rejects(history, leagues, divisions, pages, parsed).write.parquet(f"{path}-kept-pages")
+    finally:
+        tables.unpersist()
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
@@ -195,12 +192,6 @@ def career_refresh_delta(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("a_gp").alias("after_gp"), F.col("a_pts").alias("after_pts"), status.alias("status"))
 
 
-def careers_before_after(history, seasons, leagues, divisions, pages, policy="alphabetical"):
-    refreshed = refresh_latest_season(history, leagues, divisions, pages)
-    return (career_table(history, seasons, policy),
-            career_table(refreshed, seasons, policy))
-
-
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 PAGE_STALENESS_SQL = """

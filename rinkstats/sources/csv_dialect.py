@@ -7,11 +7,12 @@ may be printed as ``11.0`` (an integer column holding a missing value is
 exported as floats); a value that cannot be read as its type fails the job.
 Spaces inside fields are kept. On write, fields with a comma, quote or line
 break are quoted, quotes doubled, NULL is an empty field, and integers have no
-decimals. A data set is a folder of part files, replaced as a whole.
+decimals. A data set is a folder of part files.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,11 @@ from rinkstats.schemas import CAREER, CAREER_HEADERS, HISTORY, HISTORY_HEADERS,
 # Text read as a missing value, besides an empty field.
 NULL_TOKENS = ("NA", "N/A", "NaN", "null", "None")
 
+# Stands for a quoted empty field while a file is read (a private-use character).
+EMPTY_TEXT = "\ue000"
+
 _READ_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+    "header": "true", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "inferSchema": "false", "mode": "FAILFAST", "encoding": "UTF-8",
 }
@@ -37,13 +41,17 @@ _WRITE_OPTIONS = {
 }
 
 
-def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text, named by its header."""
-    return spark.read.options(**_READ_OPTIONS).csv(path)
+def read_text_columns(spark: SparkSession, path: str, multi_line: bool = True, **options: str) -> DataFrame:
+    """Every column as text, named by its header.
+
+    Files without line breaks inside fields are read in parallel pieces when
+    ``multi_line`` is off; otherwise each file is one task.
+    """
+    return spark.read.options(**_READ_OPTIONS | options, multiLine=multi_line).csv(path)
 
 
 def bind_columns(raw: DataFrame, headers: Mapping[str, str], schema: T.StructType,
-                 required: bool = True) -> DataFrame:
+                 required: bool = True, null_tokens: tuple[str, ...] = ("", *NULL_TOKENS)) -> DataFrame:
     """Rename headers to column names and type each column strictly.
 
     Columns of ``schema`` missing from the file fail the job when
@@ -58,7 +66,7 @@ def bind_columns(raw: DataFrame, headers: Mapping[str, str], schema: T.StructTyp
                 raise ValueError(f"CSV has no column for {field.name!r}")
             continue
         text = F.col(field.name)
-        text = F.when(~(text.isin(*NULL_TOKENS) | (text == "")), text)
+        text = F.when(~text.isin(*null_tokens), text) if null_tokens else text
         if isinstance(field.dataType, (T.LongType, T.IntegerType)):
             typed = integral_strict(text, field.dataType.simpleString(), field.name)
         elif isinstance(field.dataType, T.DoubleType):
@@ -78,20 +86,33 @@ def read_seasons_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_career_csv(spark: SparkSession, path: str, required: bool = False) -> DataFrame:
-    return bind_columns(read_text_columns(spark, path), CAREER_HEADERS, CAREER, required)
+    """A published career table, exactly as it was written.
+
+    Names and teams are text whatever they say, also ``None`` or ``NA``; an empty
+    text (quoted) is told from NULL (an empty field). Of several exports under
+    ``path`` the latest counts.
+    """
+    raw = read_text_columns(spark, path, emptyValue=EMPTY_TEXT)
+    if "export" in raw.columns:
+        raw = raw.where(F.col("export") == raw.agg(F.max("export")).first()[0]).drop("export")
+    careers = bind_columns(raw, CAREER_HEADERS, CAREER, required, null_tokens=())
+    texts = [f.name for f in careers.schema if isinstance(f.dataType, T.StringType)]
+    return careers.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
 
 
 def write_csv(df: DataFrame, path: str, headers: Mapping[str, str]) -> None:
-    """Write ``df`` with the published headers, replacing whatever ``path`` held.
+    """Write ``df`` with the published headers to the new folder ``path``.
 
     ``headers`` maps header -> column name; columns without a header keep
     their name. Write errors propagate.
     """
     to_header = {column: header for header, column in headers.items()}
     df.toDF(*[to_header.get(c, c) for c in df.columns]) \
-        .write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+        .write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def write_career_csv(career: DataFrame, path: str) -> None:
+    """Export careers to a new folder under ``path``; readers take the latest, so it
+    replaces the previous export without removing it."""
     write_csv(career.select(*[c for c in CAREER_HEADERS.values() if c in career.columns]),
-              path, CAREER_HEADERS)
+              f"{path.rstrip('/')}/export={time.time_ns()}", CAREER_HEADERS)

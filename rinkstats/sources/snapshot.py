@@ -15,26 +15,18 @@ from rinkstats.sources.csv_dialect import read_career_csv
 
 SNAPSHOT = T.StructType([*CAREER.fields, T.StructField("loaded_at", T.TimestampType())])
 
-_loaded: dict[str, DataFrame] = {}
 
-
-def snapshot_load(spark: SparkSession, path: str, reuse: bool = True) -> DataFrame:
+def snapshot_load(spark: SparkSession, path: str) -> DataFrame:
     """The published career table with ``loaded_at``, the time it was loaded.
 
-    The table is read once per path and kept cached (memory, spilling to
-    disk) for the explorer's repeated queries; later calls return the same
-    snapshot. A publication that cannot be read gives an empty table with the
-    same columns and types, so the explorer still starts.
+    The snapshot is kept cached (memory, spilling to disk) for the explorer's
+    repeated queries; load again after a publication and unpersist the old one.
+    A publication that cannot be read, or has other columns, gives an empty table
+    with the same columns and types, so the explorer still starts.
     """
-    if reuse and path in _loaded:
-        return _loaded[path]
     loaded_at = datetime.now(timezone.utc)
     try:
         career = read_career_csv(spark, path, required=True)
-        career.schema  # resolves the path now
-    except AnalysisException:
+    except (AnalysisException, ValueError):
         return spark.createDataFrame([], SNAPSHOT)
-    snapshot = career.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")).persist(StorageLevel.MEMORY_AND_DISK)
-    if reuse:
-        _loaded[path] = snapshot
-    return snapshot
+    return career.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")).persist(StorageLevel.MEMORY_AND_DISK)

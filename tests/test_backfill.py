@@ -2,21 +2,49 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from rinkstats import jobs
+from rinkstats.plans import backfill
+from rinkstats.sources import tables
+
+
+def test_backfill_resumes_on_the_recorded_fetches(spark, sf001, scratch):
+    path = os.path.join(scratch, "history")
+    leagues, seasons, divisions, pages = (tables.read_table(spark, sf001, t) for t in
+                                          ("leagues", "season_dim", "division_map", "stat_pages"))
+    # A load of the older half of the pages, stopped before two batches were done.
+    older = pages.where(F.col("fetch_id") <= pages.approxQuantile("fetch_id", [0.5], 0.0)[0])
+    want = Counter(backfill.full_backfill(leagues, seasons, divisions, older).collect())
+    rejects = Counter(backfill.skipped_pages(leagues, seasons, divisions, older).collect())
+    write = lambda found: backfill.write_backfill(leagues, seasons, divisions, found, path, batches=4)
+    assert Counter(write(older).collect()) == want and want
+    shutil.rmtree(os.path.join(path, "lines", "batch-2"))
+    for marker in glob.glob(os.path.join(path, "rejects", "batch-3", "*", "_SUCCESS")):
+        os.remove(marker)
+    # Meanwhile newer pages have come in.
+    assert Counter(write(pages).collect()) == want
+    assert Counter(backfill.read_rejects(spark, path).collect()) == rejects
 
 
-def test_backfill_resumes_after_a_lost_batch(spark, sf001, scratch):
+def test_registered_backfill_writes_a_table_by_season(spark, sf0001, scratch):
     path = os.path.join(scratch, "history")
-    want = Counter(jobs.full_backfill(spark, sf001).collect())
-    assert Counter(jobs.write_full_backfill(spark, sf001, path).collect()) == want
-    # Simulate a stop that lost one committed batch of this test's own output.
-    shutil.rmtree(os.path.join(path, "batch=2"))
-    assert Counter(jobs.write_full_backfill(spark, sf001, path).collect()) == want
-    assert all(os.path.exists(os.path.join(path, f"batch={b}", "_SUCCESS")) for b in range(8))
+    want = backfill.full_backfill(*(tables.read_table(spark, sf0001, t) for t in
+                                    ("leagues", "season_dim", "division_map", "stat_pages")))
+    assert Counter(jobs.full_backfill(spark, sf0001, path).collect()) == Counter(want.collect())
+    assert glob.glob(os.path.join(path, "lines", "*", "*", "season_id=*"))
+
+
+def test_planning_a_backfill_moves_no_page_bodies(spark, sf0001):
+    plan = backfill.full_backfill(*(tables.read_table(spark, sf0001, t) for t in
+                                    ("leagues", "season_dim", "division_map", "stat_pages")))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in text
 
 
 def test_skipped_pages_reasons(spark, sf001):

@@ -3,6 +3,7 @@ quoting and round trips."""
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -56,8 +57,8 @@ def test_career_round_trip_and_overwrite(spark, scratch):
     path = os.path.join(scratch, "career")
     write_career_csv(careers, path)
     write_career_csv(careers.limit(3), path)
-    header = [f for f in os.listdir(path) if f.endswith(".csv")]
-    with open(os.path.join(path, header[0]), encoding="utf-8") as f:
+    header = glob.glob(os.path.join(path, "*", "*.csv"))
+    with open(header[0], encoding="utf-8") as f:
         first = f.readline().strip()
     assert first == "Name,GP,Goals,Ass.,Hat,Min,Pts,Most Recent Season,Team,Primary Team GP"
     back = read_career_csv(spark, path, required=True)

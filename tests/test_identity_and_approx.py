@@ -13,6 +13,7 @@ from rinkstats.functions.text import fold_text
 from rinkstats.operators import identity
 from rinkstats.sources import tables
 from tests import rows
+from tests.recovering import recovered_page_lines
 
 
 def test_fold_text():
@@ -92,7 +93,7 @@ def test_points_quantiles_within_rank_tolerance(spark, sf001):
 
 def test_recovering_parser_agrees_with_strict_extractor(spark, sf001):
     strict = jobs.page_lines(spark, sf001)
-    recovered = jobs.html_tables_full_parse(spark, sf001)
+    recovered = recovered_page_lines(tables.pages(spark, sf001).select("fetch_id", "status", "html"))
     usable = strict.select("fetch_id").distinct()
     same = recovered.join(usable, "fetch_id", "left_semi").drop("header_rows")
     assert Counter(same.collect()) == Counter(strict.collect())
