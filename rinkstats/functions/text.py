@@ -76,16 +76,6 @@ def decode_entities(text: Column) -> Column:
     return F.when(F.instr(text, "&") > 0, joined).otherwise(text)
 
 
-def clean_text(cell: Column) -> Column:
-    """Visible text of one cell's markup, as in :func:`clean_cells`.
-
-    ``cell`` should be a plain column: each step refers to the previous one
-    several times. Only text holding ``&`` goes through reference decoding.
-    """
-    no_tags = F.regexp_replace(cell, r"<[^>]*>", "")
-    return F.nullif(F.trim(F.regexp_replace(decode_entities(no_tags), r"(?U)\s+", " ")), F.lit(""))
-
-
 def clean_cells(cells: Column) -> Column:
     """Visible text of each table cell in an array of cell markup.
 

@@ -3,18 +3,20 @@
 Fetches arrive in ``fetch_id`` order; ``fetched_at`` is the event time, and a
 fetch may arrive up to ten days late. Each job is a Structured Streaming query
 with its state and progress in a checkpoint folder, and writes every
-micro-batch's output to its own folder under the sink (``batch=<id>``,
-overwritten if the batch is replayed). A query stopped at any point and
-restarted from its checkpoint replays the unfinished batch and rewrites the
-same folder, so no fetch is lost or counted twice. The reader functions turn
-the sink into the current result.
+micro-batch's output to a new folder under the sink (``batch=<id>/attempt=<id>``).
+A query stopped at any point and restarted from its checkpoint replays the
+unfinished batch as another attempt; readers take each key's rows from one
+attempt only, so no fetch is lost or counted twice and nothing is ever
+overwritten. The reader functions turn the sink into the current result.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -45,8 +47,17 @@ def read_fetch_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(source)
 
 
-def _batch_folder(sink: str, batch_id: int) -> str:
-    return f"{sink.rstrip('/')}/batch={batch_id}"
+def _new_attempt() -> str:
+    return f"try-{uuid.uuid4().hex}"
+
+
+def _write_batch(rows: DataFrame, sink: str, batch_id: int, attempt: str) -> None:
+    rows.write.parquet(f"{sink.rstrip('/')}/batch={batch_id}/attempt={attempt}")
+
+
+def _version() -> Column:
+    """Orders what was written for one key: later batches win, then one attempt of a replayed batch."""
+    return F.struct("batch", "attempt")
 
 
 def _start(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None],
@@ -57,15 +68,25 @@ def _start(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], Non
     return writer.start()
 
 
-def _read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+def _is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table was written to ``path``; errors other than its absence are raised."""
     try:
-        return spark.read.parquet(sink)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], f"{schema}, batch long")
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
         raise
 
 
+def _read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """Everything written to ``sink``, with its ``batch`` and ``attempt``."""
+    schema = f"{schema}, batch long, attempt string"
+    if not _is_written(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink)
+
+
 # Newest successful fetch per page.
 
 def start_newest_fetches(fetches: DataFrame, checkpoint: str, sink: str,
@@ -77,7 +98,7 @@ def start_newest_fetches(fetches: DataFrame, checkpoint: str, sink: str,
     newest = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("best"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(sink, batch_id))
+        _write_batch(batch, sink, batch_id, _new_attempt())
 
     return _start(newest, checkpoint, write, until_caught_up)
 
@@ -107,7 +128,7 @@ def start_status_windows(fetches: DataFrame, checkpoint: str, sink: str,
                          F.col("status").cast("int"), "fetches")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(sink, batch_id))
+        _write_batch(batch, sink, batch_id, _new_attempt())
 
     return _start(out, checkpoint, write, until_caught_up)
 
@@ -116,29 +137,28 @@ def status_windows(spark: SparkSession, sink: str) -> DataFrame:
     """Current count per host, day and status: the one from the latest batch that updated it."""
     rows = _read_batches(spark, sink, "site_host string, window_start timestamp, status int, fetches long")
     return (rows.groupBy("site_host", "window_start", "status")
-            .agg(F.max_by("fetches", "batch").alias("fetches")))
+            .agg(F.max_by("fetches", _version()).alias("fetches")))
 
 
 # Live lines of the latest season, and careers kept current with them.
 
 def _newest_pages(fetches: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per url of ``cells``: its newest successful fetch, body included, as state."""
-    wanted = cells.select("url")
-    ok = (fetches.where(F.col("status") == 200).join(wanted, "url", "left_semi")
+    """Per url of ``cells``: the statistics table of its newest successful fetch.
+
+    Pages are cut down to the rows of that table first, so the state holds no
+    scripts, other tables or whole pages.
+    """
+    ok = (fetches.where(F.col("status") == 200).join(cells.select("url"), "url", "left_semi")
           .withWatermark("fetched_at", LATENESS))
-    return ok.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id", "html")).alias("best"))
+    best = F.max(F.struct("fetched_at", "fetch_id", "reason", "labels", "body"))
+    return first_tables(ok).groupBy("url").agg(best.alias("best")).select("url", "best.*")
 
 
-def _write_page_lines(batch: DataFrame, sink: str, batch_id: int) -> None:
-    pages = batch.select("url", F.col("best.fetch_id").alias("fetch_id"),
-                         F.col("best.fetched_at").alias("fetched_at"),
-                         F.lit(200).alias("status"), F.col("best.html").alias("html"))
-    tables = first_tables(pages).cache()
-    tables.select("url", "fetch_id", "fetched_at", "reason") \
-        .write.mode("overwrite").parquet(_batch_folder(f"{sink}/pages", batch_id))
-    lines_of_tables(tables, keep=["url", "fetch_id"]) \
-        .write.mode("overwrite").parquet(_batch_folder(f"{sink}/lines", batch_id))
-    tables.unpersist()
+def _write_page_lines(tables: DataFrame, sink: str, batch_id: int) -> None:
+    """Write a batch's lines, then its pages: a page that readers see has all its lines."""
+    attempt = _new_attempt()
+    _write_batch(lines_of_tables(tables, keep=["url", "fetch_id"]), f"{sink}/lines", batch_id, attempt)
+    _write_batch(tables.select("url", "fetch_id", "fetched_at", "reason"), f"{sink}/pages", batch_id, attempt)
 
 
 def start_live_season(fetches: DataFrame, cells: DataFrame, checkpoint: str, sink: str,
@@ -148,8 +168,11 @@ def start_live_season(fetches: DataFrame, cells: DataFrame, checkpoint: str, sin
     ``cells`` are the grid cells of the season (url, league, season, division).
     Each micro-batch parses only the pages whose newest fetch it updated.
     """
+    checkpoint_root(fetches.sparkSession)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_page_lines(batch, sink, batch_id)
+        # Pinned, so that writing twice doesn't repeat the stateful work.
+        _write_page_lines(batch.checkpoint(), sink, batch_id)
 
     return _start(_newest_pages(fetches, cells), checkpoint, write, until_caught_up)
 
@@ -163,12 +186,12 @@ def live_lines(spark: SparkSession, sink: str, cells: DataFrame,
                           "url string, fetch_id long, fetched_at timestamp, reason string")
     if before_batch is not None:
         pages = pages.where(F.col("batch") < before_batch)
-    latest = pages.groupBy("url").agg(F.max("batch").alias("batch"))
+    latest = pages.groupBy("url").agg(F.max(_version()).alias("last")).select("url", "last.*")
     lines = _read_batches(spark, f"{sink}/lines",
                           "url string, fetch_id long, row_no int, name string, jersey string, "
                           "team string, gp long, goals long, assists long, hat_tricks long, "
                           "minutes long, pts_per_game double, pts long")
-    current = lines.join(latest, ["url", "batch"])
+    current = lines.join(latest, ["url", "batch", "attempt"])
     tags = cells.select("url", F.col("season_id").cast("int"), "division", F.col("league_id").cast("bigint"))
     return current.join(tags, "url").select(*HISTORY_COLUMNS)
 
@@ -191,27 +214,26 @@ def start_streaming_career(fetches: DataFrame, cells: DataFrame, stored: DataFra
     # Careers need a year for every season, stored or streamed: fail before starting.
     assert_known_seasons(stored.select("season_id").unionByName(cells.select("season_id")), seasons)
     base_path = f"{sink}/base_pairs"
-    try:
-        spark.read.parquet(base_path).limit(1).collect()
-    except Exception:
-        team_rollup(stored, seasons).write.mode("overwrite").parquet(base_path)
+    if not _is_written(spark, base_path):
+        team_rollup(stored, seasons).write.parquet(base_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Pinned, so that the steps below don't repeat the stateful work.
+        batch = batch.checkpoint()
         touched = batch.select("url")
         # Players on the touched pages' lines before this batch, pinned before
         # the batch writes its own lines.
         old_names = _current_named_lines(spark, sink, cells, touched, batch_id).checkpoint(eager=True)
         _write_page_lines(batch, sink, batch_id)
         new_names = _current_named_lines(spark, sink, cells, touched, batch_id + 1)
-        affected = old_names.unionByName(new_names).distinct()
+        affected = old_names.unionByName(new_names).distinct().checkpoint()
         base = spark.read.parquet(base_path).join(affected, "name", "left_semi")
         live = live_lines(spark, sink, cells, batch_id + 1).join(affected, "name", "left_semi")
         pairs = base.unionByName(team_rollup(live, seasons))
         rows = careers_from_pairs(pairs, policy, merge=True).withColumn("gone", F.lit(False))
         gone = (affected.join(rows.select("name"), "name", "left_anti")
                 .select("name", F.lit(True).alias("gone")))
-        rows.unionByName(gone, allowMissingColumns=True) \
-            .write.mode("overwrite").parquet(_batch_folder(f"{sink}/career", batch_id))
+        _write_batch(rows.unionByName(gone, allowMissingColumns=True), f"{sink}/career", batch_id, _new_attempt())
 
     return _start(_newest_pages(fetches, cells), checkpoint, write, until_caught_up)
 
@@ -229,7 +251,7 @@ def streaming_careers(spark: SparkSession, sink: str, policy: str = "alphabetica
                             "name string, gp long, goals long, assists long, hat_tricks long, "
                             "minutes long, pts long, most_recent_season int, team string, "
                             "primary_team_gp long, gone boolean")
-    latest = updates.groupBy("name").agg(F.max("batch").alias("batch"))
-    current = updates.join(latest, ["name", "batch"])
+    latest = updates.groupBy("name").agg(F.max(_version()).alias("last")).select("name", "last.*")
+    current = updates.join(latest, ["name", "batch", "attempt"])
     untouched = base.join(latest.select("name"), "name", "left_anti")
-    return (untouched.unionByName(current.where(~F.col("gone")).drop("gone", "batch")))
+    return (untouched.unionByName(current.where(~F.col("gone")).drop("gone", "batch", "attempt")))

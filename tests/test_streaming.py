@@ -8,6 +8,8 @@ import time
 
 from pyspark.sql import functions as F
 
+from rinkstats.operators.career import career_table
+from rinkstats.schemas import HISTORY_COLUMNS
 from rinkstats.sources.fetches import fetch_health, newest_successful_fetch
 from rinkstats.streaming import fetch_stream as fs
 
@@ -64,3 +66,52 @@ def test_status_windows_count_late_fetches_once(spark, scratch):
     want = fetch_health(fetches).select("site_host", F.col("day").cast("timestamp").alias("window_start"),
                                         "status", "fetches")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+LABELS = "Name # Team GP Goals Ass. Hat Min Pts/Game Pts".split()
+
+
+def _season_page(players):
+    """An invented statistics page: a title row, a label row and a line for each (name, team, goals)."""
+    cells = [[name, "7", team, 3, goals, 1, 0, 2, "1.00", goals + 1] for name, team, goals in players]
+    return ("<table><tr><th>Players</th></tr><tr>" + "".join(f"<th>{x}</th>" for x in LABELS) + "</tr>"
+            + "".join("<tr>" + "".join(f"<td>{x}</td>" for x in row) + "</tr>" for row in cells) + "</table>")
+
+
+def test_live_season_and_careers_survive_restart_and_replay(spark, scratch):
+    """A player leaves a page, a late fetch is ignored, and a batch is written twice."""
+    url = "https://s0.example/stats/players?league=1&season=66&level={}"
+    fetched = [(1, 0, 0, 200, [("Ann", "Owls", 1), ("Bo", "Owls", 2)]), (2, 1, 0, 200, [("Cy", "Bats", 4)]),
+               (3, 0, 7, 200, [("Ann", "Owls", 5)]), (4, 1, 7, 500, []), (5, 1, 14, 200, [("Ann", "Bats", 1)]),
+               (6, 0, 3, 200, [("Dee", "Owls", 9)])]
+    fetches = spark.createDataFrame([(i, url.format(level), T0 + dt.timedelta(days=day), status, _season_page(rows))
+                                     for i, level, day, status, rows in fetched], fs.FETCHES)
+    cells = spark.createDataFrame([(url.format(0), 66, "D1", 1), (url.format(1), 66, "D2", 1)],
+                                  "url string, season_id int, division string, league_id long")
+    seasons = spark.createDataFrame([(65, "Spring", 2026, "Spring 2026"), (66, "Fall", 2026, "Fall 2026")],
+                                    "season_id int, season string, year int, season_name string")
+    old = ("Bo", "1", "Ants", 5, 5, 5, 0, 0, 2.0, 10, 65, "D1", 1)
+    schema = ("name string, jersey string, team string, gp long, goals long, assists long, hat_tricks long, "
+              "minutes long, pts_per_game double, pts long, season_id int, division string, league_id long")
+    stored = spark.createDataFrame([old], schema).select(*HISTORY_COLUMNS)
+    source, sink, checkpoint = (os.path.join(scratch, x) for x in ("source", "sink", "checkpoint"))
+
+    def catch_up():
+        stream = fs.read_fetch_stream(spark, f"{source}/*", 1)
+        fs.start_streaming_career(stream, cells, stored, seasons, checkpoint, sink).awaitTermination()
+
+    _stage(fetches.where("fetch_id <= 3"), source, 0, 2)
+    catch_up()
+    # As after a crash between the sink and the checkpoint: the last batch is done again.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    _stage(fetches.where("fetch_id > 3"), source, 10, 2)
+    catch_up()
+    live = fs.live_lines(spark, sink, cells)
+    assert sorted((r["name"], r.team, r.goals, r.division) for r in live.collect()) == [
+        ("Ann", "Bats", 1, "D2"), ("Ann", "Owls", 5, "D1")]
+    want = career_table(stored.unionByName(live), seasons)
+    got = fs.streaming_careers(spark, sink).select(*want.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
