@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rinkstats.plans import refresh
@@ -123,7 +124,9 @@ def test_weekly_refresh_writes_new_location_and_reruns_the_same(spark, scratch):
     history, leagues, divisions, pages = _refresh_inputs(spark, FRESH_D1)
     out = f"{scratch}/week"
     first = Counter(refresh.run_weekly_refresh(history, leagues, divisions, pages, out).collect())
-    second = Counter(refresh.run_weekly_refresh(history, leagues, divisions, pages, out).collect())
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        refresh.run_weekly_refresh(history, leagues, divisions, pages, out)
+    second = Counter(refresh.run_weekly_refresh(history, leagues, divisions, pages, f"{out}-again").collect())
     assert first == second == Counter(refresh.refresh_latest_season(history, leagues, divisions, pages).collect())
     assert spark.read.parquet(f"{out}/rejects").count() == 1
 
