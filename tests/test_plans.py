@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from rinkstats import jobs
+from rinkstats.plans import refresh
+from rinkstats.sources import tables
 
 
 def _formatted(df) -> str:
@@ -34,7 +36,8 @@ def test_per_league_top_k_limits_before_the_shuffle(spark, sf001):
 
 
 def test_refresh_prunes_the_page_scan_by_fetch_id(spark, sf001):
-    plan = _formatted(jobs.refresh_latest_season(spark, sf001))
+    inputs = (read(spark, sf001) for read in (tables.history, tables.leagues, tables.divisions, tables.pages))
+    plan = _formatted(refresh.refresh_latest_season(*inputs))
     assert "GreaterThanOrEqual(fetch_id," in plan and "LessThanOrEqual(fetch_id," in plan
 
 
