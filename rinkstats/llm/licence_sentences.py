@@ -1,14 +1,17 @@
 """Licence recognition by sentences: known sentences become identifiers, and
 ordered rules over the identifier sequence name the licences.
 
-A text is cut into sentences, each is normalised (comment marks, case, signs and
-spacing removed), and a sentence that equals a known one gives its identifier.
+A text is normalised as a whole (comment marks, case, signs and line ends removed),
+so a sentence is found however it is wrapped and whatever signs it holds. Known are
+the sentences of licence texts, and statements that something is given under a
+licence: any subject, then a word such as "released under", then one or more names.
 The rules are tried in order, the longer before the shorter, and a rule uses up
 the sentences it matches, so the clauses of a three-clause licence are not taken
 for a two-clause one. Built-in Spark expressions do all of it.
 
 Defined results: a NULL or empty text has no sentences and no licences; a known
-sentence that no rule uses is reported in ``unmatched``.
+sentence that no rule uses is reported in ``unmatched``; a denied statement ("not
+released under ...") is none.
 """
 
 from __future__ import annotations
@@ -18,18 +21,11 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known licence sentences by identifier, in plain words; they are normalised like
-# the texts. The wording is that of the public licence texts and notices.
+# Known sentences of licence texts by identifier, in plain words; they are normalised
+# like the texts. The wording is that of the public licence texts.
 SENTENCES = {
-    "apacheLicensed": ["Licensed under the Apache License, Version 2.0 (the \"License\")",
-                       "Licensed under the Apache License, Version 2.0",
-                       "This project is licensed under the Apache License, Version 2.0"],
-    "apacheNotExcept": ["you may not use this file except in compliance with the License",
-                        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
-                        "file except in compliance with the License"],
+    "apacheNotExcept": ["you may not use this file except in compliance with the License"],
     "apacheCopy": ["You may obtain a copy of the License at"],
-    "mitReleased": ["Released under the MIT License", "Licensed under the MIT License",
-                    "This project is licensed under the MIT License", "Distributed under the MIT License"],
     "mitGrant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                  "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
                  "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
@@ -49,67 +45,69 @@ SENTENCES = {
                   "distribution"],
     "bsdEndorse": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
                    "or promote products derived from this software without specific prior written permission"],
-    "gplWork3": ["This work is licensed under the GNU General Public License, version 3",
-                 "Licensed under the GNU General Public License, version 3"],
-    "gplWork2": ["This work is licensed under the GNU General Public License, version 2",
-                 "Licensed under the GNU General Public License, version 2"],
-    "gplFree3": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                 "General Public License as published by the Free Software Foundation, either version 3 of the "
-                 "License, or (at your option) any later version"],
-    "gplFree2": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
-                 "General Public License as published by the Free Software Foundation; either version 2 of the "
-                 "License, or (at your option) any later version"],
-    "mplSubject": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "ccByNc4": ["Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0"],
-    "ccBySa4": ["Licensed under CC BY-SA 4.0", "This work is licensed under CC BY-SA 4.0"],
-    "ccBy4": ["Licensed under CC BY 4.0", "This work is licensed under CC BY 4.0"],
     "publicDomain": ["This is free and unencumbered software released into the public domain"],
 }
+
+
+def _gnu(name: str, version: str, later: bool) -> str:
+    """Pattern of a GNU licence's name with its version before or after it."""
+    more = r" or (?:at your option )?(?:any )?(?:later|newer|higher)\b(?: version)?"
+    number = rf"(?:version |v ?)?{version}\b(?: of the license)?+"
+    end = more if later else f"(?!{more})"
+    return (rf"{name}(?: as published by the free software foundation)?(?: either)? ?{number}{end}"
+            rf"|version {version}{end} of the {name}")
+
+
+GPL = r"(?:gnu )?(?:general public license|gpl)(?: gpl)?"
+# Names of licences in statements, as patterns on normalised text: identifier, licence, pattern.
+NAMES = [
+    ("apacheLicensed", "Apache-2.0", r"apache (?:software )?(?:license )?(?:version |v ?)?2(?: 0)?"),
+    ("mitReleased", "MIT", r"(?:mit|expat)(?: x11)? license"),
+    ("gplFree3", "GPL-3.0-or-later", _gnu(GPL, "3(?: 0)?+", True)),
+    ("gplFree2", "GPL-2.0-or-later", _gnu(GPL, "2(?: 0)?+", True)),
+    ("gplWork3", "GPL-3.0-only", _gnu(GPL, "3(?: 0)?+", False)),
+    ("gplWork2", "GPL-2.0-only", _gnu(GPL, "2(?: 0)?+", False)),
+    ("mplSubject", "MPL-2.0", r"(?:mozilla public license|mpl)(?: mpl)? ?(?:version |v ?)?2(?: 0)?"),
+    ("ccByNc4", "CC-BY-NC-4.0", "cc by nc 4 0"),
+    ("ccBySa4", "CC-BY-SA-4.0", "cc by sa 4 0"),
+    ("ccBy4", "CC-BY-4.0", "cc by 4 0"),
+]
 # Ordered rules: a licence and the sentences that, one after the other, state it.
 RULES = [
     ("BSD-3-Clause", ["bsdGrant", "bsdSource", "bsdBinary", "bsdEndorse"]),
     ("BSD-2-Clause", ["bsdGrant", "bsdSource", "bsdBinary"]),
     ("MIT", ["mitGrant", "mitNotice"]),
-    ("Apache-2.0", ["apacheNotExcept", "apacheCopy"]),
-    ("Apache-2.0", ["apacheLicensed"]),
-    ("Apache-2.0", ["apacheNotExcept"]),
-    ("MIT", ["mitReleased"]),
+    ("Apache-2.0", ["apacheLicensed", "apacheNotExcept", "apacheCopy"]),
+    ("Apache-2.0", ["apacheLicensed", "apacheNotExcept"]),
     ("ISC", ["iscGrant"]),
-    ("GPL-3.0-or-later", ["gplFree3"]),
-    ("GPL-2.0-or-later", ["gplFree2"]),
-    ("GPL-3.0-only", ["gplWork3"]),
-    ("GPL-2.0-only", ["gplWork2"]),
-    ("MPL-2.0", ["mplSubject"]),
-    ("CC-BY-NC-4.0", ["ccByNc4"]),
-    ("CC-BY-SA-4.0", ["ccBySa4"]),
-    ("CC-BY-4.0", ["ccBy4"]),
+    *((licence, [name]) for name, licence, _ in NAMES),
     ("Unlicense", ["publicDomain"]),
 ]
-# Marks that open a comment line, and list numbers before a clause.
-LINE_OPENING = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|--+|;+|<!--)?[ \t]*(?:\(?\d{1,2}[.)] |[*-] )?"
+GIVEN = (r"(?<!\bnot )(?<!\bnot be )(?<!\bnever )(?<!\bno longer )"
+         r"(?:(?:licensed|released|distributed?|published|available|offered|provided|covered|shared|used?|copied"
+         r"|redistribute it|modify it) under|subject to|governed by|covered by)"
+         r" (?:the |an? )?(?:terms (?:and conditions )?of )?(?:either (?:of )?)?(?:both )?(?:the |an? )?")
+# What every known sentence and statement holds at least one of.
+SIGNS = r"(?i)licen[cs]e|redistribution|permission|public\W+domain|\bunder\b|subject\W+to|governed\W+by|covered\W+by"
 
 
 def _plain(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def _openings(sentences: dict[str, list[str]]) -> str:
-    """Pattern of the first three words of every known sentence."""
-    first = sorted({r"\W+".join(_plain(s).split()[:3]) for texts in sentences.values() for s in texts})
-    return "(?:" + "|".join(first) + r")\b"
-
-
-def sentence_ids(text: Column, sentences: dict[str, list[str]] = SENTENCES) -> Column:
-    """Identifiers of the known sentences of a text, in order."""
-    known = {_plain(s): name for name, texts in sentences.items() for s in texts}
-    table = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    opening = _openings(sentences)
-    # A notice may stand on its own line below an unfinished sentence.
-    parted = F.regexp_replace(F.regexp_replace(text, LINE_OPENING, ""), rf"(?i)\n(?={opening})", "\n ")
-    parts = F.split(parted, r"[.!?:;][\"')\]]*(?=\s|$)| |\n[ \t]*\n")
-    plain = F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    found = F.filter(F.transform(plain, lambda s: F.try_element_at(table, s)), lambda i: i.isNotNull())
-    return F.when(text.rlike(f"(?i){opening}"), found).otherwise(F.array().cast("array<string>"))
+def sentence_ids(text: Column, sentences: dict[str, list[str]] = SENTENCES,
+                 names: list[tuple[str, str, str]] = NAMES) -> Column:
+    """Identifiers of the known sentences and stated licences of a text, in order."""
+    known = [(i, "|".join(map(_plain, texts))) for i, texts in sentences.items()]
+    known += [(i, pattern) for i, _, pattern in names]
+    name = "(?:" + "|".join(pattern for *_, pattern in names) + r")\b"
+    stated = rf"{GIVEN}{name}(?:(?: license)? (?:or|and) (?:the )?{name})*"
+    pattern = r"\b(?:" + "|".join([stated, *(p for _, p in known[:len(sentences)])]) + r")\b"
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), r"(?<=\d)\+", " or later "), "[^a-z0-9]+", " ")
+    plain = F.regexp_replace(plain, r"\blicence", "license")
+    found = F.flatten(F.transform(F.regexp_extract_all(plain, F.lit(pattern), F.lit(0)), lambda s: F.array_compact(
+        F.array(*(F.when(s.rlike(rf"\b(?:{p})\b"), F.lit(i)) for i, p in known)))))
+    return F.when(text.rlike(SIGNS), found).otherwise(F.array().cast("array<string>"))
 
 
 def match_rules(ids: Column, rules: list[tuple[str, list[str]]] = RULES) -> tuple[Column, Column]:
