@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Known sentences of licence texts by identifier, in plain words; they are normalised
-# like the texts. The wording is that of the public licence texts.
+# like the texts. The wording is that of the public licence texts. Brackets hold an
+# example of words that differ from text to text, such as the holder's name.
 SENTENCES = {
     "apacheNotExcept": ["you may not use this file except in compliance with the License"],
     "apacheCopy": ["You may obtain a copy of the License at"],
@@ -32,10 +33,15 @@ SENTENCES = {
                  "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
                  "furnished to do so, subject to the following conditions"],
     "mitNotice": ["The above copyright notice and this permission notice shall be included in all copies or "
-                  "substantial portions of the Software"],
+                  "substantial portions of the Software",
+                  "The above copyright notice and this permission notice (including the next paragraph) shall be "
+                  "included in all copies or substantial portions of the Software"],
     "iscGrant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
                  "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
-                 "in all copies"],
+                 "in all copies",
+                 "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                 "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                 "copies"],
     "bsdGrant": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
                  "provided that the following conditions are met"],
     "bsdSource": ["Redistributions of source code must retain the above copyright notice, this list of conditions "
@@ -43,8 +49,18 @@ SENTENCES = {
     "bsdBinary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                   "and the following disclaimer in the documentation and/or other materials provided with the "
                   "distribution"],
-    "bsdEndorse": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-                   "or promote products derived from this software without specific prior written permission"],
+    "bsdAdvertise": ["All advertising materials mentioning features or use of this software must display the "
+                     "following acknowledgement", "All advertising materials mentioning features or use of this "
+                     "software must display the following acknowledgment"],
+    "bsdEndorse": ["Neither the name [of the copyright holder] nor the [names of its contributors] may be used to "
+                   "endorse or promote products derived from [this software] without [specific] prior written "
+                   "permission",
+                   "The name of [the author] may not be used to endorse or promote products derived from [this "
+                   "software] without [specific] prior written permission",
+                   "The names of [the authors] may not be used to endorse or promote products derived from [this "
+                   "software] without [specific] prior written permission"],
+    "zlibGrant": ["Permission is granted to anyone to use this software for any purpose, including commercial "
+                  "applications, and to alter it and redistribute it freely, subject to the following restrictions"],
     "publicDomain": ["This is free and unencumbered software released into the public domain"],
 }
 
@@ -58,28 +74,46 @@ def _gnu(name: str, version: str, later: bool) -> str:
             rf"|version {version}{end} of the {name}")
 
 
-GPL = r"(?:gnu )?(?:general public license|gpl)(?: gpl)?"
+def _creative_commons(version: int, *terms: str) -> str:
+    """Pattern of a Creative Commons licence's short and long name."""
+    long = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:ative)?s"}
+    return ("(?:cc|creative commons) (?:by|attribution)" + "".join(f" (?:{t}|{long[t]})" for t in terms)
+            + f"(?: license)? {version} 0(?: international| unported)?")
+
+
+GPL = r"(?:gnu )?(?<!lesser )(?<!library )(?<!affero )(?:general public license|gpl)(?: gpl)?"
+LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)(?: lgpl)?"
+AGPL = r"(?:gnu )?(?:affero general public license|agpl)(?: agpl)?"
+GNU = [("agpl", "AGPL", AGPL, "3", "3.0", "3(?: 0)?+"), ("lgpl", "LGPL", LGPL, "3", "3.0", "3(?: 0)?+"),
+       ("lgpl", "LGPL", LGPL, "21", "2.1", "2 1"), ("lgpl", "LGPL", LGPL, "2", "2.0", r"2(?! 1\b)(?: 0)?+"),
+       ("gpl", "GPL", GPL, "3", "3.0", "3(?: 0)?+"), ("gpl", "GPL", GPL, "2", "2.0", "2(?: 0)?+")]
+TERMS = [("Nc", "Sa"), ("Nc", "Nd"), ("Nc",), ("Sa",), ("Nd",), ()]
 # Names of licences in statements, as patterns on normalised text: identifier, licence, pattern.
 NAMES = [
     ("apacheLicensed", "Apache-2.0", r"apache (?:software )?(?:license )?(?:version |v ?)?2(?: 0)?"),
     ("mitReleased", "MIT", r"(?:mit|expat)(?: x11)? license"),
-    ("gplFree3", "GPL-3.0-or-later", _gnu(GPL, "3(?: 0)?+", True)),
-    ("gplFree2", "GPL-2.0-or-later", _gnu(GPL, "2(?: 0)?+", True)),
-    ("gplWork3", "GPL-3.0-only", _gnu(GPL, "3(?: 0)?+", False)),
-    ("gplWork2", "GPL-2.0-only", _gnu(GPL, "2(?: 0)?+", False)),
+    ("bsd3Released", "BSD-3-Clause", r"(?:(?:3|three) clause|new|modified|revised) bsd|bsd (?:3|three) clause"),
+    ("bsd2Released", "BSD-2-Clause", r"(?:(?:2|two) clause|simplified|freebsd) bsd|bsd (?:2|two) clause"),
+    ("iscReleased", "ISC", "isc license"),
+    *((f"{i}Free{n}", f"{name}-{v}-or-later", _gnu(words, number, True)) for i, name, words, n, v, number in GNU),
+    *((f"{i}Work{n}", f"{name}-{v}-only", _gnu(words, number, False)) for i, name, words, n, v, number in GNU),
     ("mplSubject", "MPL-2.0", r"(?:mozilla public license|mpl)(?: mpl)? ?(?:version |v ?)?2(?: 0)?"),
-    ("ccByNc4", "CC-BY-NC-4.0", "cc by nc 4 0"),
-    ("ccBySa4", "CC-BY-SA-4.0", "cc by sa 4 0"),
-    ("ccBy4", "CC-BY-4.0", "cc by 4 0"),
+    ("eplSubject", "EPL-2.0", r"(?:eclipse public license|epl)(?: epl)? ?(?:version |v ?)?2(?: 0)?"),
+    ("boostReleased", "BSL-1.0", r"boost software license(?: version)?(?: 1 0)?"),
+    ("cc0", "CC0-1.0", r"(?:creative commons )?(?:cc0|zero)(?: 1 0)?(?: universal)?"),
+    *((f"ccBy{''.join(t)}{v}", "-".join(["CC-BY", *map(str.upper, t), f"{v}.0"]),
+       _creative_commons(v, *map(str.lower, t))) for v in (4, 3) for t in TERMS),
 ]
 # Ordered rules: a licence and the sentences that, one after the other, state it.
 RULES = [
+    ("BSD-4-Clause", ["bsdGrant", "bsdSource", "bsdBinary", "bsdAdvertise", "bsdEndorse"]),
     ("BSD-3-Clause", ["bsdGrant", "bsdSource", "bsdBinary", "bsdEndorse"]),
     ("BSD-2-Clause", ["bsdGrant", "bsdSource", "bsdBinary"]),
     ("MIT", ["mitGrant", "mitNotice"]),
     ("Apache-2.0", ["apacheLicensed", "apacheNotExcept", "apacheCopy"]),
     ("Apache-2.0", ["apacheLicensed", "apacheNotExcept"]),
     ("ISC", ["iscGrant"]),
+    ("Zlib", ["zlibGrant"]),
     *((licence, [name]) for name, licence, _ in NAMES),
     ("Unlicense", ["publicDomain"]),
 ]
@@ -92,7 +126,9 @@ SIGNS = r"(?i)licen[cs]e|redistribution|permission|public\W+domain|\bunder\b|sub
 
 
 def _plain(sentence: str) -> str:
-    return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
+    """Pattern of a known sentence on normalised text; up to 30 words fill an open place."""
+    parts = re.split(r"\[[^]]*\]", sentence.lower())
+    return " (?:[a-z0-9]+ ){0,30}?".join(re.sub(r"[^a-z0-9]+", " ", p).strip() for p in parts)
 
 
 def sentence_ids(text: Column, sentences: dict[str, list[str]] = SENTENCES,

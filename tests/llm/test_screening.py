@@ -72,6 +72,26 @@ modification, are permitted provided that the following conditions are met:
     ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0."),
+    *((f"CC-BY-{terms}-4.0", f"This work is licensed under CC BY-{terms} 4.0.") for terms in ("NC-SA", "NC-ND", "ND")),
+    *((f"CC-BY{short}-3.0", f"This work is licensed under a Creative Commons Attribution{long} 3.0 Unported License.")
+      for short, long in (("", ""), ("-NC", "-NonCommercial"), ("-SA", "-ShareAlike"), ("-ND", "-NoDerivs"),
+                          ("-NC-SA", "-NonCommercial-ShareAlike"), ("-NC-ND", "-NonCommercial-NoDerivs"))),
+    ("CC0-1.0", "This work is published under CC0 1.0 Universal."),
+    *((f"{short}-{version}-or-later", f"""    This library is free software; you can redistribute it and/or
+    modify it under the terms of the GNU {long} General Public
+    License as published by the Free Software Foundation; either
+    version {version.removesuffix(".0")} of the License, or (at your option) any later version.""")
+      for short, long, version in (("LGPL", "Library", "2.0"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3.0"),
+                                   ("AGPL", "Affero", "3.0"))),
+    *((f"{short}-{version}-only", f"Licensed under the GNU {long} General Public License, version {version}.")
+      for short, long, version in (("LGPL", "Library", "2.0"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3.0"),
+                                   ("AGPL", "Affero", "3.0"))),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the
+terms of the Eclipse Public License 2.0 which is available at"""),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:"""),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 NOTICES.append(("BSD-3-Clause", dict(NOTICES)["BSD-2-Clause"] + """
@@ -79,6 +99,11 @@ NOTICES.append(("BSD-3-Clause", dict(NOTICES)["BSD-2-Clause"] + """
 3. Neither the name of the copyright holder nor the names of its
    contributors may be used to endorse or promote products derived from
    this software without specific prior written permission."""))
+NOTICES.append(("BSD-4-Clause", dict(NOTICES)["BSD-3-Clause"].replace("3. Neither", """3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement: This product includes software
+   developed by the organization.
+
+4. Neither""")))
 
 
 def licences_of(spark, texts):
@@ -91,6 +116,18 @@ def test_published_notices_of_every_licence(spark):
     assert licences_of(spark, [text for _, text in NOTICES]) == [([name], []) for name, _ in NOTICES]
 
 
+def test_licences_with_other_holders_and_subjects(spark):
+    # Made-up holders and subjects.
+    bsd = dict(NOTICES)["BSD-3-Clause"]
+    texts = [(bsd.replace("the copyright holder", holder), ["BSD-3-Clause"]) for holder in ("the University", "Rink Inc.")]
+    texts += [("This software is released under the MIT License", ["MIT"]),
+              ("All of our rink code is distributed under the terms of the GNU GPL v3+.", ["GPL-3.0-or-later"]),
+              ("Licensed under the GNU General Public License, version 2 or later.", ["GPL-2.0-or-later"]),
+              ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+              ("The plan is not released under the MIT License.", []), ("He is licensed under the league's rules.", [])]
+    assert licences_of(spark, [text for text, _ in texts]) == [(names, []) for _, names in texts]
+
+
 def comments():
     """Made-up comments: one group is attacked, mostly in words that occur only once."""
     neutral = ["the {} met at the rink", "many {} play here", "a team of {} won"]
