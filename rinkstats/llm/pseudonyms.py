@@ -16,6 +16,10 @@ e-mail       local part and domain                           domain, letters' ca
 secret       32 to 64 hexadecimal digits in quotes           length, letters' case
 ===========  ==============================================  =======================
 
+A date with slashes is read as month/day/year, or as day/month/year where its first
+number is no month; the pseudonym of the latter also has a day after the 12th, so it is
+read the same way and never equals one of the former.
+
 Everything else stays as it is. A NULL text stays NULL.
 """
 
@@ -46,6 +50,9 @@ SIGNS = "[0-9@]"
 # names every day once: 36,525 days with the leap century year, else 36,524.
 LEAP_CENTURY, COMMON_CENTURY = (75, 487), (92, 397)
 
+# Steps to a day after the 12th; six in ten days are, so no key needs nearly as many.
+WALK = 100
+
 
 def _let(value: Column, use) -> Column:
     """``use(value)`` with the value computed once, however often it is used."""
@@ -139,8 +146,9 @@ def _address(value: Column, key: str) -> Column:
 
 def _date(value: Column, key: str) -> Column:
     numbers = F.transform(F.split(value, r"[-/.]"), lambda n: n.cast("int"))
+    day_first = value.rlike(r"^(?:1[3-9]|[2-9]\d)/")
     day = _let(numbers, lambda n: F.when(F.contains(value, F.lit("-")), _calendar_day(n[0], n[1], n[2]))
-               .when(F.contains(value, F.lit("/")), _calendar_day(n[2], n[0], n[1]))
+               .when(F.contains(value, F.lit("/")) & ~day_first, _calendar_day(n[2], n[0], n[1]))
                .otherwise(_calendar_day(n[2], n[1], n[0])))
 
     def moved(d: Column) -> Column:
@@ -154,9 +162,15 @@ def _date(value: Column, key: str) -> Column:
         new = _let(pair, lambda p: F.date_add(first, (p["l"] * b + p["r"]).cast("int")))
         return F.when(F.year(d).between(1700, 2099), new)
 
-    written = (F.when(F.contains(value, F.lit("-")), F.lit("yyyy-MM-dd"))
+    def after_12th(d: Column) -> Column:
+        """Permute on until the day is after the 12th: a permutation of those days."""
+        return F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), d,
+                           lambda x, _: F.when(F.day(x) <= 12, _let(x, moved)).otherwise(x))
+
+    written = (F.when(F.contains(value, F.lit("-")), F.lit("yyyy-MM-dd")).when(day_first, F.lit("dd/MM/yyyy"))
                .when(F.contains(value, F.lit("/")), F.lit("MM/dd/yyyy")).otherwise(F.lit("dd.MM.yyyy")))
-    return _let(_let(day, moved), lambda d: F.call_function("date_format", d, written))
+    new = _let(_let(day, moved), lambda d: F.when(day_first, after_12th(d)).otherwise(d))
+    return _let(new, lambda d: F.call_function("date_format", d, written))
 
 
 def _calendar_day(year: Column, month: Column, day: Column) -> Column:

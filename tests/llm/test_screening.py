@@ -202,6 +202,19 @@ def test_pseudonyms_are_permutations(spark, kind, size):
     assert spark.range(size).select(value.alias("v")).select(new(F.col("v")).alias("p")).distinct().count() == size
 
 
+def test_day_first_dates(spark):
+    days = spark.range(36524).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
+    late = days.where(F.day("d") > 12).select(F.date_format("d", "dd/MM/yyyy").alias("v"))
+    new = late.select("v", pseudonyms.pseudonym(F.col("v"), "k").alias("p")).cache()
+    assert new.select("p").distinct().count() == new.join(late.select(F.col("v").alias("p")), "p").count() == late.count()
+    assert new.where("v = p").count() < 10
+    # Invented dates; the last two are on no calendar.
+    docs = spark.createDataFrame([("né le 25/12/1984, pas le 31/02/1984 ni le 25/13/1984",)], "text string")
+    text = pseudonyms.replace_personal_data(docs, "k").first().text
+    assert re.fullmatch(r"né le (1[3-9]|[23]\d)/\d\d/19\d\d, pas le 31/02/1984 ni le 25/13/1984", text)
+    assert "25/12/1984" not in text
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     rows = docs
