@@ -47,14 +47,15 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[frozenset, str, int, bool]] = []
         self.text: list[str] = []
         self.linked = 0
-        self.place = self.open[0]
+        # Where the block's first characters stand; None between blocks.
+        self.place: tuple[str, frozenset, bool, bool] | None = None
 
     def end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
                 self.blocks.append((self.place[1], text, self.linked, self.place[3]))
-            self.text, self.linked = [], 0
+            self.text, self.linked, self.place = [], 0, None
 
     def pop_to(self, at: int) -> None:
         for name, *_ in self.open[at:]:
@@ -100,7 +101,7 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.silent:
             return
-        if not self.text:
+        if self.place is None:
             self.place = next(o for o in reversed(self.open) if o[0] not in INLINE)
         self.text.append(data)
         if self.open[-1][2]:

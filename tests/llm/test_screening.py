@@ -174,6 +174,12 @@ def test_main_text_of_new_fills_and_odd_pages(spark):
         "Ice & snow\n\nA long winter with much ice.\n\nIt was cold.", "", "", ""]
 
 
+@pytest.mark.parametrize("page", ["<nav>Menu</nav><article><br>Text</article>", "<nav>Menu</nav><article><hr>Text</article>",
+                                  "<nav>Menu<br></nav><article> <br> <b>Text</b></article>"])
+def test_text_after_a_break_stands_in_its_own_element(page):
+    assert [(b[0], b[1]) for b in main_text.leaf_blocks(page)] == [({"<nav>"}, "Menu"), ({"<article>"}, "Text")]
+
+
 def luhn(digits: str) -> bool:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
 
