@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkstats.llm import (byte_pairs, exact_copies, licence_sentences, main_text, packing, piece_counts,
-                           pseudonyms, toxicity, vector_links, weighted_minhash)
+from rinkstats.llm import (byte_pairs, exact_copies, filter_audit, hidden_states, licence_sentences, main_text, packing,
+                           piece_counts, pseudonyms, toxicity, turn_trie, vector_links, weighted_minhash)
+from rinkstats.session import checkpoint_root
 from rinkstats.sources.tables import read_table
 
 # Key of the pseudonyms in jobs that aren't given one; use a secret key for data that is passed on.
@@ -71,3 +72,23 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in sequences of 2,048."""
     pieces = packing.token_pieces(read_table(spark, folder, "documents"))
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a hidden Markov model that never saw the held-out seventh."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return hidden_states.score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared openings of the conversations, rebuilt so that families of ids begin alike."""
+    checkpoint_root(spark)
+    turns = turn_trie.ordered_turns(read_table(spark, folder, "conversations")).checkpoint()
+    return turn_trie.build_trie(turn_trie.with_shared_openings(turns))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove, alone and after each other, in every order and for each source."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
