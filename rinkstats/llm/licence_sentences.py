@@ -137,7 +137,8 @@ def sentence_ids(text: Column, sentences: dict[str, list[str]] = SENTENCES,
     known = [(i, "|".join(map(_plain, texts))) for i, texts in sentences.items()]
     known += [(i, pattern) for i, _, pattern in names]
     name = "(?:" + "|".join(pattern for *_, pattern in names) + r")\b"
-    stated = rf"{GIVEN}{name}(?:(?: license)? (?:or|and) (?:the )?{name})*"
+    # Possessive: a list of licences of any length takes no more of the stack than one.
+    stated = rf"{GIVEN}{name}(?:(?: license)? (?:or|and) (?:the )?{name})*+"
     pattern = r"\b(?:" + "|".join([stated, *(p for _, p in known[:len(sentences)])]) + r")\b"
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), r"(?<=\d)\+", " or later "), "[^a-z0-9]+", " ")
     plain = F.regexp_replace(plain, r"\blicence", "license")

@@ -8,7 +8,8 @@ next; Viterbi decoding picks the best labelling of the whole page. The field is
 trained on labelled pages by gradient ascent of the likelihood.
 
 Defined results: a NULL or empty page and a page without main text give an empty
-text; the text in scripts, styles, forms' controls and comments is no block.
+text; the text in scripts, styles, forms' controls and comments is no block. Markup
+that no rule knows is read as browsers read it: an unknown declaration is a comment.
 """
 
 from __future__ import annotations
@@ -98,6 +99,11 @@ class _Blocks(HTMLParser):
             if tag in INLINE and self.open[at][0] not in INLINE:
                 break
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a CDATA section whole, and any other ``<![`` up to the next ``>``, as browsers do."""
+        end = self.rawdata.find("]]>", i) if self.rawdata[i:i + 9].lower() == "<![cdata[" else -1
+        return end + 3 if end >= 0 else self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_data(self, data: str) -> None:
         if self.silent:
             return

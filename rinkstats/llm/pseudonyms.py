@@ -17,8 +17,9 @@ secret       32 to 64 hexadecimal digits in quotes           length, letters' ca
 ===========  ==============================================  =======================
 
 A date with slashes is read as month/day/year, or as day/month/year where its first
-number is no month; the pseudonym of the latter also has a day after the 12th, so it is
-read the same way and never equals one of the former.
+number is no month. Days after the 12th get such days as pseudonyms, and earlier days
+earlier ones, so a pseudonym is read in the same way as its date. One day, or one telephone
+number, has one pseudonym in every notation.
 
 Everything else stays as it is. A NULL text stays NULL.
 """
@@ -32,9 +33,10 @@ from pyspark.sql import functions as F
 
 ROUNDS = 6
 # Every pattern starts at a place that one look at the neighbouring characters
-# settles, and takes its first run whole, so a text is scanned once.
+# settles, and takes its first run whole, so a text is scanned once. Repeated groups
+# are bounded, as each turn takes a frame of the stack; a domain has 127 parts at most.
 EMAIL = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@"
-         r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+         r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}")
 SECRET = r"(?<=[\"'])[0-9a-fA-F]{32,64}(?=[\"'])"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 DATE = (r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})"
@@ -44,13 +46,15 @@ PHONE = (r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
          r"|(?<![\d+])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d.-])\d{3}-\d{3}-\d{4}(?![\d-])")
 CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
 ANY = f"{EMAIL}|(?=[0-9a-fA-F+(])(?:{'|'.join((SECRET, ADDRESS, DATE, SECURITY, PHONE, CARD))})"
+# Telephone country codes: those of one and two digits, and three for all others.
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # What every kind holds at least one of.
 SIGNS = "[0-9@]"
 # Days in a century are the product of these two numbers, so a pair of residues
 # names every day once: 36,525 days with the leap century year, else 36,524.
 LEAP_CENTURY, COMMON_CENTURY = (75, 487), (92, 397)
 
-# Steps to a day after the 12th; six in ten days are, so no key needs nearly as many.
+# Steps to a day on the same side of the 12th; four in ten days or more are, so no key needs nearly as many.
 WALK = 100
 
 
@@ -129,7 +133,7 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.length(F.regexp_extract(value, r"^\+(\d+)(?=[ .(-])", 1))
+    country = F.when(value.startswith("+"), F.length(F.regexp_extract(_digits(value), COUNTRY, 0))).otherwise(0)
     national = _let(F.substring(_digits(value), country + 1, F.length(value)),
                     lambda n: _permute_digits(n, key, "phone"))
     return _let(national, lambda n: _fill(value, n, country))
@@ -162,15 +166,14 @@ def _date(value: Column, key: str) -> Column:
         new = _let(pair, lambda p: F.date_add(first, (p["l"] * b + p["r"]).cast("int")))
         return F.when(F.year(d).between(1700, 2099), new)
 
-    def after_12th(d: Column) -> Column:
-        """Permute on until the day is after the 12th: a permutation of those days."""
-        return F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), d,
-                           lambda x, _: F.when(F.day(x) <= 12, _let(x, moved)).otherwise(x))
+    def same_side(old: Column) -> Column:
+        """Permute on until the day is after the 12th like the old one, or like it isn't: a permutation of each."""
+        return F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), moved(old), lambda x, _: F.when(
+            (F.day(x) <= 12) != (F.day(old) <= 12), _let(x, moved)).otherwise(x))
 
     written = (F.when(F.contains(value, F.lit("-")), F.lit("yyyy-MM-dd")).when(day_first, F.lit("dd/MM/yyyy"))
                .when(F.contains(value, F.lit("/")), F.lit("MM/dd/yyyy")).otherwise(F.lit("dd.MM.yyyy")))
-    new = _let(_let(day, moved), lambda d: F.when(day_first, after_12th(d)).otherwise(d))
-    return _let(new, lambda d: F.call_function("date_format", d, written))
+    return _let(_let(day, same_side), lambda d: F.call_function("date_format", d, written))
 
 
 def _calendar_day(year: Column, month: Column, day: Column) -> Column:
@@ -251,8 +254,9 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text",
     found = (docs.select(row, F.when(candidate, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("found"))
              .select("row", "found", F.transform("found", lambda v: pseudonym(v, key)).alias("replaced")))
     text = F.col(f"row._{names.index(text_col)}").cast("string")
-    joined = F.when(F.size("found") > 0, F.array_join(F.transform(
-        F.split(text, ANY), lambda part, i: F.concat(part, F.coalesce(F.get("replaced", i), F.lit("")))), "")
+    # Zipped, not looked up: the optimizer may write out "replaced" here, which then runs once and not for each part.
+    joined = F.when(F.size("found") > 0, F.array_join(F.zip_with(
+        F.split(text, ANY), "replaced", lambda part, new: F.concat(part, F.coalesce(new, F.lit("")))), "")
     ).otherwise(text)
     out = [(joined if c == text_col else F.col(f"row._{i}")).alias(c) for i, c in enumerate(names)]
     if count_col:

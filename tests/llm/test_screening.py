@@ -153,11 +153,14 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity.fit(spark.createDataFrame([], "text string, toxic int")).score("scum") == 0
 
 
-def test_held_out_accuracy(spark, sf001):
-    docs, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
+def test_held_out_toxic_texts_are_found_and_others_left_alone(spark, sf001):
+    folder = os.path.join(os.path.dirname(sf001), "sf0.1")
+    docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
     model = toxicity.fit(toxicity.labelled_sample(docs, labels))
     rows = (toxicity.score_toxicity(docs, model).join(labels, "doc_id").where(toxicity.held_out(F.col("doc_id")))
             .select("score", "toxic").collect())
+    called = {toxic: np.mean([r.score >= 0.5 for r in rows if r.toxic == toxic]) for toxic in (0, 1)}
+    assert called[1] > 0.7 and called[0] < 0.05
     assert np.mean([(r.score >= 0.5) == r.toxic for r in rows]) > 0.9
 
 
@@ -221,6 +224,40 @@ def test_day_first_dates(spark):
     assert "25/12/1984" not in text
 
 
+def test_one_value_has_one_pseudonym_in_every_notation(spark):
+    # Invented numbers and dates.
+    phones = ["+14155557713", "+1 415-555-7713", "(415) 555-7713", "415-555-7713", "+1 (415) 555 7713"]
+    abroad = ["+442079460018", "+44 20 7946 0018", "+44-2079-460018"]
+    days = [["13/12/1984", "12/13/1984", "1984-12-13", "13.12.1984"], ["03/04/1984", "1984-03-04", "04.03.1984"]]
+    docs = spark.createDataFrame([(v,) for v in phones + abroad + days[0] + days[1]], "text string")
+    new = [r.text for r in pseudonyms.replace_personal_data(docs, "k").collect()]
+    digits = [re.sub(r"\D", "", n) for n in new]
+    assert len({d[-10:] for d in digits[:5]}) == 1 and digits[0][:1] == digits[1][:1] == "1" and digits[0] != phones[0][1:]
+    assert len(set(digits[5:8])) == 1 and digits[5].startswith("44")
+    late, early = new[8:12], new[12:]
+    day, month, year = late[0].split("/")
+    assert late[1:] == [f"{month}/{day}/{year}", f"{year}-{month}-{day}", f"{day}.{month}.{year}"] and int(day) > 12
+    month, day, year = early[0].split("/")
+    assert early[1:] == [f"{year}-{month}-{day}", f"{day}.{month}.{year}"] and int(day) <= 12
+
+
+def test_very_long_runs_of_one_pattern(spark):
+    domain = "a@b" + ".b" * 200_000
+    digits, licences = "1 " * 20_000, "Licensed under the MIT License" + " or the ISC License" * 50_000
+    docs = spark.createDataFrame([(1, domain), (2, digits), (3, licences), (4, "x" * 1_000_000 + "@")], "doc_id long, text string")
+    new = {r.doc_id: r.text for r in pseudonyms.replace_personal_data(docs, "k").collect()}
+    assert new[1] == domain and len(new[2]) == len(digits) and new[3] == licences and len(new[4]) == 1_000_001
+    found = {r.doc_id: r.licences for r in licence_sentences.find_licences(docs).collect()}
+    assert found == {1: [], 2: [], 3: ["MIT", "ISC"], 4: []}
+
+
+def test_unknown_declarations_are_comments(spark):
+    article = "<article><h1>Ice</h1><p>It was a long <![foo[x]]>winter with much ice and snow.</p>{}</article>"
+    pages = [article.format(end) for end in ("", "<![ x>", "<![CDATA[ a > b ]]>")] + [article.format("")[:-10] + "<![ x"]
+    found = main_text.extract_main_text(spark.createDataFrame([(p,) for p in pages], "html string")).collect()
+    assert {r.text for r in found} == {"Ice\n\nIt was a long winter with much ice and snow."}
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     rows = docs
