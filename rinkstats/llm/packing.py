@@ -30,6 +30,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -127,6 +128,8 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 yield pd.DataFrame({"id": pd.Series(ids, dtype=rows["id"].dtype), "piece": piece,
                                     "start": np.array(piece, np.int64) * size,
                                     "length": [len(c) // 4 for c in content], "ids": content})
+            # Spark keeps the Python process, with all it holds, for later tasks.
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

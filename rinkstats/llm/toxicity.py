@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -189,8 +190,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """``docs`` with a score from 0 to 1 under ``score_col``; other columns unchanged."""
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(model.score).astype("float64")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield texts.map(model.score).astype("float64")
+        # Spark keeps the Python process, with all it holds, for later tasks.
+        model.known.clear()
+        pa.default_memory_pool().release_unused()
 
     scored = docs.select(F.struct(*(docs[c].alias(f"_{i}") for i, c in enumerate(docs.columns))).alias("row"),
                          score(docs[text_col].cast("string")).alias("score"))

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +64,12 @@ class _WordHashes(dict):
 _hashes = _WordHashes()
 
 
+def _forget() -> None:
+    """Give memory back: Spark keeps a task's Python process, with all it holds, for later tasks."""
+    _hashes.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def shingles(words: list[str], size: int = SHINGLE_WORDS) -> np.ndarray:
     """64-bit hashes of the runs of ``size`` words; a shorter text is one run."""
     ids = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
@@ -125,6 +132,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 bits = np.packbits((_mix(found) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
                 yield pd.DataFrame({"id": rows["id"].to_numpy(), "content": content, "bits": list(bits),
                                     "bands": list(band_keys(found))})
+    _forget()
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,6 +145,7 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             both = len(np.intersect1d(left, right, assume_unique=True))
             found.append(both >= SIMILARITY * (len(left) + len(right) - both))
         yield batch.loc[found, ["a", "b"]]
+    _forget()
 
 
 def _alike(a: str, b: str) -> Column:
@@ -176,6 +185,7 @@ def _link_band(group: pd.DataFrame) -> pd.DataFrame:
     root = np.arange(len(sets))
     unite(root, a, b)
     linked = root != np.arange(len(sets))
+    _forget()
     return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
 
 
