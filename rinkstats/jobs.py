@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rinkstats.operators import approx, career, explore, history, identity
-from rinkstats.plans import backfill, grid, publish, refresh
+from rinkstats.operators import approx, between_fetches, career, comparison, explore, history, identity
+from rinkstats.plans import archive, backfill, grid, publish, refresh
 from rinkstats.schemas import HISTORY
 from rinkstats.session import scratch_path
-from rinkstats.sources import fetches, pages as page_tables, tables
+from rinkstats.sources import fetches, loose_tables, pages as page_tables, tables
 
 FLAGGED = T.StructType([*HISTORY.fields, T.StructField("issues", T.ArrayType(T.StringType()))])
 
@@ -394,3 +394,39 @@ def career_csv_export(spark: SparkSession, folder: str, path: str | None = None)
 def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Which league and printed name belong to the same person (spellings, leagues, jerseys and teams)."""
     return identity.player_identities(_hist(spark, folder))
+
+
+# Archived pages, weeks and comparisons.
+
+def html_tables_full_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Player lines of every successful fetch, also from tables that the strict extraction rejects."""
+    return loose_tables.loose_page_lines(tables.pages(spark, folder))
+
+
+def _archive_inputs(spark, folder):
+    return _hist(spark, folder), tables.read_table(spark, folder, "archive_pages"), tables.divisions(spark, folder)
+
+
+def history_page_audit(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Per archived page, whether the stored older season still equals it; unmatched lines are written beside it."""
+    return archive.write_audit(*_archive_inputs(spark, folder), path or scratch_path(spark, "audit"))
+
+
+def correct_older_seasons(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The stored history with older seasons brought up to date from archived pages, written with its corrections."""
+    return archive.write_corrected(*_archive_inputs(spark, folder), path or scratch_path(spark, "corrected"))
+
+
+def stats_between_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """What each player did between one fetch of a page and the next."""
+    return between_fetches.stats_between_fetches(tables.pages(spark, folder))
+
+
+def closest_teammates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player the teammate they shared most season rosters with."""
+    return comparison.closest_teammates(_hist(spark, folder))
+
+
+def division_adjusted_careers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's points against what an average player of the same divisions scores in as many games."""
+    return comparison.division_adjusted_careers(_hist(spark, folder))
