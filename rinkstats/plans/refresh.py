@@ -111,14 +111,15 @@ def run_weekly_refresh(history: DataFrame, leagues: DataFrame, divisions: DataFr
 def run_upsert(history: DataFrame, leagues: DataFrame, divisions: DataFrame,
                pages: DataFrame, table_root: str, version: str) -> DataFrame:
     """Write the page-by-page merge as a new version of the history table,
-    with a report of the season pages that kept their stored lines."""
+    with a report of the season pages that kept their stored lines beside the table."""
     spark = history.sparkSession
     chosen, tables = _chosen(history, leagues, divisions, pages)
     parsed = (chosen, tables.persist())
     try:
         merged = refresh_upsert(history, leagues, divisions, pages, parsed)
         path = write_history_version(merged, table_root, version)
-        refresh_rejects(history, leagues, divisions, pages, parsed).write.parquet(f"{path}-kept-pages")
+        refresh_rejects(history, leagues, divisions, pages, parsed).write.parquet(
+            f"{table_root.rstrip('/')}-kept-pages/version={version}")
     finally:
         tables.unpersist()
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from rinkstats.functions.columns import double_strict, integral_strict
 from rinkstats.schemas import CAREER, CAREER_HEADERS, HISTORY, HISTORY_HEADERS, SEASON_HEADERS, SEASONS
+from rinkstats.sources.attempts import finished_folders
 
 # Text read as a missing value, besides an empty field.
 NULL_TOKENS = ("NA", "N/A", "NaN", "null", "None")
@@ -90,11 +91,10 @@ def read_career_csv(spark: SparkSession, path: str, required: bool = False) -> D
 
     Names and teams are text whatever they say, also ``None`` or ``NA``; an empty
     text (quoted) is told from NULL (an empty field). Of several exports under
-    ``path`` the latest counts.
+    ``path`` the latest finished one counts, and only it is read.
     """
-    raw = read_text_columns(spark, path, emptyValue=EMPTY_TEXT)
-    if "export" in raw.columns:
-        raw = raw.where(F.col("export") == raw.agg(F.max("export")).first()[0]).drop("export")
+    exports = finished_folders(spark, f"{path.rstrip('/')}/export=*")
+    raw = read_text_columns(spark, exports[-1] if exports else path, emptyValue=EMPTY_TEXT)
     careers = bind_columns(raw, CAREER_HEADERS, CAREER, required, null_tokens=())
     texts = [f.name for f in careers.schema if isinstance(f.dataType, T.StringType)]
     return careers.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})

@@ -25,6 +25,7 @@ from rinkstats.functions.columns import url_host
 from rinkstats.operators.career import assert_known_seasons, careers_from_pairs, team_rollup
 from rinkstats.schemas import HISTORY_COLUMNS
 from rinkstats.session import checkpoint_root
+from rinkstats.sources.attempts import committed, write_once
 from rinkstats.sources.pages import first_tables, lines_of_tables
 
 FETCHES = T.StructType([
@@ -214,8 +215,7 @@ def start_streaming_career(fetches: DataFrame, cells: DataFrame, stored: DataFra
     # Careers need a year for every season, stored or streamed: fail before starting.
     assert_known_seasons(stored.select("season_id").unionByName(cells.select("season_id")), seasons)
     base_path = f"{sink}/base_pairs"
-    if not _is_written(spark, base_path):
-        team_rollup(stored, seasons).write.parquet(base_path)
+    write_once(team_rollup(stored, seasons), base_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Pinned, so that the steps below don't repeat the stateful work.
@@ -227,7 +227,7 @@ def start_streaming_career(fetches: DataFrame, cells: DataFrame, stored: DataFra
         _write_page_lines(batch, sink, batch_id)
         new_names = _current_named_lines(spark, sink, cells, touched, batch_id + 1)
         affected = old_names.unionByName(new_names).distinct().checkpoint()
-        base = spark.read.parquet(base_path).join(affected, "name", "left_semi")
+        base = spark.read.parquet(committed(spark, base_path)).join(affected, "name", "left_semi")
         live = live_lines(spark, sink, cells, batch_id + 1).join(affected, "name", "left_semi")
         pairs = base.unionByName(team_rollup(live, seasons))
         rows = careers_from_pairs(pairs, policy, merge=True).withColumn("gone", F.lit(False))
@@ -246,7 +246,7 @@ def _current_named_lines(spark: SparkSession, sink: str, cells: DataFrame,
 
 def streaming_careers(spark: SparkSession, sink: str, policy: str = "alphabetical") -> DataFrame:
     """Current careers: the base rollup, overridden by each player's latest update."""
-    base = careers_from_pairs(spark.read.parquet(f"{sink}/base_pairs"), policy)
+    base = careers_from_pairs(spark.read.parquet(committed(spark, f"{sink}/base_pairs")), policy)
     updates = _read_batches(spark, f"{sink}/career",
                             "name string, gp long, goals long, assists long, hat_tricks long, "
                             "minutes long, pts long, most_recent_season int, team string, "

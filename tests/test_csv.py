@@ -66,6 +66,21 @@ def test_career_round_trip_and_overwrite(spark, scratch):
     assert sorted(back.collect(), key=lambda r: r.name) == sorted(careers.collect(), key=lambda r: r.name)
 
 
+def test_latest_finished_export_counts(spark, scratch):
+    path = os.path.join(scratch, "career")
+    careers = spark.createDataFrame([("Ada", 1, 0, 0, 0, 0, 0, 2020, "Ants", 1)], CAREER)
+    write_career_csv(careers, path)
+    # An export that was broken off has no mark of success.
+    broken = _write(os.path.join(path, "export=9999999999999999999"), "part-0.csv", "Name,GP\nBo,1\n")
+    assert [r.name for r in read_career_csv(spark, path, required=True).collect()] == ["Ada"] and os.path.exists(broken)
+    write_career_csv(careers.limit(0), path)
+    assert read_career_csv(spark, path, required=True).count() == 0
+    assert snapshot_load(spark, path).count() == 0
+    write_career_csv(careers, path)
+    write_career_csv(careers, path)
+    assert read_career_csv(spark, path, required=True).count() == 1
+
+
 def test_career_file_without_minutes(spark, scratch):
     path = _write(os.path.join(scratch, "c"), "part-0.csv",
                   "Name,GP,Goals,Ass.,Hat,Pts,Most Recent Season,Team,Primary Team GP\nAda,1,1,0,0,1,2020,Ants,1\n")

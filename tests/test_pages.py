@@ -135,4 +135,4 @@ def test_upsert_writes_a_new_version(spark, scratch):
     history, leagues, divisions, pages = _refresh_inputs(spark, FRESH_D1)
     merged = refresh.run_upsert(history, leagues, divisions, pages, f"{scratch}/table", "1")
     assert Counter(merged.collect()) == Counter(refresh.refresh_upsert(history, leagues, divisions, pages).collect())
-    assert spark.read.parquet(f"{scratch}/table/version=1-kept-pages").count() == 1
+    assert spark.read.parquet(f"{scratch}/table-kept-pages/version=1").count() == 1

@@ -100,6 +100,8 @@ def test_live_season_and_careers_survive_restart_and_replay(spark, scratch):
         stream = fs.read_fetch_stream(spark, f"{source}/*", 1)
         fs.start_streaming_career(stream, cells, stored, seasons, checkpoint, sink).awaitTermination()
 
+    # A first start that was stopped while it wrote the stored careers.
+    os.makedirs(f"{sink}/base_pairs/attempt-0/_temporary")
     _stage(fetches.where("fetch_id <= 3"), source, 0, 2)
     catch_up()
     # As after a crash between the sink and the checkpoint: the last batch is done again.

@@ -55,7 +55,8 @@ def test_full_refresh_adds_the_backfill(spark, sf0001):
 def test_upsert_and_quality_write_their_reports(spark, sf0001, scratch):
     merged = jobs.refresh_upsert(spark, sf0001, f"{scratch}/table")
     assert same(spark.read.parquet(f"{scratch}/table/version=1").select(*HISTORY_COLUMNS), merged)
-    assert spark.read.parquet(f"{scratch}/table/version=1-kept-pages").count() > 0
+    assert spark.read.parquet(f"{scratch}/table-kept-pages/version=1").count() > 0
+    assert spark.read.parquet(f"{scratch}/table").count() == merged.count()
     stored = tables.history(spark, sf0001)
     assert same(jobs.history_quality(spark, sf0001, f"{scratch}/quality"), history.history_quality(stored))
     clean = spark.read.parquet(f"{scratch}/quality/clean").count()
