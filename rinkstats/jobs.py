@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rinkstats.operators import approx, between_fetches, career, comparison, explore, history, identity
+from rinkstats.operators import approx, between_fetches, career, comparison, explore, history, identity, turnover, visitors
 from rinkstats.plans import archive, backfill, grid, publish, refresh
 from rinkstats.schemas import HISTORY
 from rinkstats.session import scratch_path
@@ -430,3 +430,14 @@ def closest_teammates(spark: SparkSession, folder: str) -> DataFrame:
 def division_adjusted_careers(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's points against what an average player of the same divisions scores in as many games."""
     return comparison.division_adjusted_careers(_hist(spark, folder))
+
+
+def player_turnover(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Players of every span of seasons, and how many were new, came back or were lost, from stored sketches."""
+    return turnover.write_turnover(_hist(spark, folder), path or scratch_path(spark, "season-sketches"))
+
+
+def tournament_visitors(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Stored league players among the lines of tournaments; their tournament figures are written beside it."""
+    return visitors.write_visitors(tables.read_table(spark, folder, "tournament_lines"), _hist(spark, folder),
+                                   path or scratch_path(spark, "visitors"))
