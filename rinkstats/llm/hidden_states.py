@@ -324,7 +324,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     scored = sequences.select("id", "copy", "classes").mapInArrow(
         run, f"id {kind}, copy long, n_tokens long, seen long, base double, states double")
     # Rare words add the logarithm of their count to both scores. Equal rows add theirs together.
-    rare = (_rare_words(rows, known).join(counts.where(F.col("n") * FREQUENT < known.tokens), "word")
+    rare = (_rare_words(rows, known).join(counts.where(F.col("n") * FREQUENT < known.tokens).hint("shuffle_hash"), "word")
             .groupBy(F.col("id").alias("_id"), F.col("copy").alias("_copy"))
             .agg(F.sum("times").alias("_seen"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("_logs")))
     equal = F.count(F.lit(1)).over(Window.partitionBy("id", "copy"))
