@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rinkstats.operators import approx, between_fetches, career, comparison, explore, history, identity, turnover, visitors
-from rinkstats.plans import archive, backfill, grid, publish, refresh
+from rinkstats.operators import division_strength as strength
+from rinkstats.plans import archive, backfill, grid, publish, refresh, versions
 from rinkstats.schemas import HISTORY
 from rinkstats.session import scratch_path
 from rinkstats.sources import fetches, loose_tables, pages as page_tables, tables
@@ -432,6 +433,17 @@ def division_adjusted_careers(spark: SparkSession, folder: str) -> DataFrame:
     return comparison.division_adjusted_careers(_hist(spark, folder))
 
 
+def division_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """How easy scoring is in each division and season, judged by players who played in several."""
+    return strength.division_strength(_hist(spark, folder))
+
+
+def career_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each career with the days it was valid, as pages of the latest season came in."""
+    hist, leagues, divisions, pages = _refresh_inputs(spark, folder)
+    return versions.career_versions(hist, tables.seasons(spark, folder), leagues, divisions, pages)
+
+
 def player_turnover(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Players of every span of seasons, and how many were new, came back or were lost, from stored sketches."""
     return turnover.write_turnover(_hist(spark, folder), path or scratch_path(spark, "season-sketches"))
