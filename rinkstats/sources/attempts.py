@@ -11,12 +11,35 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+MARK = "_SUCCESS"
+
+
+def _located(spark: SparkSession, path: str):
+    """A path and the file system that it belongs to."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths matching ``pattern``, in order of their names."""
+    path, files = _located(spark, pattern)
+    return sorted(f.getPath().toString() for f in files.globStatus(path) or [])
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching ``pattern`` that were written completely, in order of their names."""
-    jvm = spark.sparkContext._jvm
-    marks = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
-    return sorted(f.getPath().getParent().toString() for f in found or [])
+    return [mark.removesuffix(f"/{MARK}") for mark in folders(spark, f"{pattern}/{MARK}")]
+
+
+def new_attempt(folder: str) -> str:
+    """A folder of its own for one try at writing ``folder``."""
+    return f"{folder}/attempt-{uuid.uuid4().hex}"
+
+
+def mark_finished(spark: SparkSession, attempt: str) -> None:
+    """Mark an attempt that holds several tables as written completely."""
+    path, files = _located(spark, f"{attempt}/{MARK}")
+    files.create(path).close()
 
 
 def committed(spark: SparkSession, folder: str) -> str | None:
@@ -28,4 +51,4 @@ def write_once(rows: DataFrame, folder: str, partition: str | None = None) -> No
     """Write ``rows`` unless an earlier run did. An attempt that was broken off stays unread."""
     if committed(rows.sparkSession, folder) is None:
         writer = rows.write.partitionBy(partition) if partition else rows.write
-        writer.parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
+        writer.parquet(new_attempt(folder))

@@ -2,21 +2,18 @@
 
 Fetches arrive in ``fetch_id`` order; ``fetched_at`` is the event time, and a
 fetch may arrive up to ten days late. Each job is a Structured Streaming query
-with its state and progress in a checkpoint folder, and writes every
-micro-batch's output to a new folder under the sink (``batch=<id>/attempt=<id>``).
-A query stopped at any point and restarted from its checkpoint replays the
-unfinished batch as another attempt; readers take each key's rows from one
-attempt only, so no fetch is lost or counted twice and nothing is ever
-overwritten. The reader functions turn the sink into the current result.
+with its state and progress in a checkpoint folder, and adds every micro-batch's
+output to a log of batches under the sink (``batch_log``), which is merged now
+and then. A query stopped at any point and restarted from its checkpoint replays
+the unfinished batch, and readers take one attempt of each batch, so no fetch is
+lost or counted twice. The reader functions turn the sink into the current result.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +24,7 @@ from rinkstats.schemas import HISTORY_COLUMNS
 from rinkstats.session import checkpoint_root
 from rinkstats.sources.attempts import committed, write_once
 from rinkstats.sources.pages import first_tables, lines_of_tables
+from rinkstats.streaming.batch_log import MERGE_EVERY, add_batch, entries, read_part
 
 FETCHES = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -48,19 +46,6 @@ def read_fetch_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(source)
 
 
-def _new_attempt() -> str:
-    return f"try-{uuid.uuid4().hex}"
-
-
-def _write_batch(rows: DataFrame, sink: str, batch_id: int, attempt: str) -> None:
-    rows.write.parquet(f"{sink.rstrip('/')}/batch={batch_id}/attempt={attempt}")
-
-
-def _version() -> Column:
-    """Orders what was written for one key: later batches win, then one attempt of a replayed batch."""
-    return F.struct("batch", "attempt")
-
-
 def _start(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None],
            until_caught_up: bool) -> StreamingQuery:
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -69,58 +54,49 @@ def _start(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], Non
     return writer.start()
 
 
-def _is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table was written to ``path``; errors other than its absence are raised."""
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-
-
-def _read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """Everything written to ``sink``, with its ``batch`` and ``attempt``."""
-    schema = f"{schema}, batch long, attempt string"
-    if not _is_written(spark, sink):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink)
+def _latest(rows: DataFrame, *key: str) -> DataFrame:
+    """Per key, its row from the latest batch that updated it."""
+    row = F.struct(*rows.columns)
+    return rows.groupBy(*key).agg(F.max_by(row, "batch").alias("row")).select("row.*")
 
 
 # Newest successful fetch per page.
 
 def start_newest_fetches(fetches: DataFrame, checkpoint: str, sink: str,
-                         until_caught_up: bool = True) -> StreamingQuery:
+                         until_caught_up: bool = True, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep, per url, the successful fetch with the latest ``fetched_at`` (ties:
     higher ``fetch_id``); a late fetch never replaces a newer one."""
+    spark = fetches.sparkSession
     ok = (fetches.where(F.col("status") == 200).select("url", "fetched_at", "fetch_id")
           .withWatermark("fetched_at", LATENESS))
     newest = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("best"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, sink, batch_id, _new_attempt())
+        add_batch(spark, sink, batch_id, {"urls": batch}, lambda found: {"urls": _newest(spark, found)}, merge_every)
 
     return _start(newest, checkpoint, write, until_caught_up)
 
 
+def _newest(spark: SparkSession, found: list[str]) -> DataFrame:
+    return _latest(read_part(spark, found, "urls",
+                             "url string, best struct<fetched_at: timestamp, fetch_id: bigint>"), "url")
+
+
 def newest_fetches(spark: SparkSession, sink: str) -> DataFrame:
     """Current newest successful fetch per url from the sink."""
-    rows = _read_batches(spark, sink, "url string, best struct<fetched_at: timestamp, fetch_id: bigint>")
-    best = rows.groupBy("url").agg(F.max("best").alias("best"))
-    return best.select("url", F.col("best.fetch_id").alias("fetch_id"),
-                       F.col("best.fetched_at").alias("fetched_at"))
+    return _newest(spark, entries(spark, sink)).select("url", "best.fetch_id", "best.fetched_at")
 
 
 # Fetch counts per host, status and event-time day.
 
 def start_status_windows(fetches: DataFrame, checkpoint: str, sink: str,
-                         until_caught_up: bool = True) -> StreamingQuery:
+                         until_caught_up: bool = True, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Count fetches per site host, status and UTC day of ``fetched_at``.
 
     The watermark keeps each day's count open for ten days of lateness, then
     drops its state.
     """
+    spark = fetches.sparkSession
     counted = (fetches.withWatermark("fetched_at", LATENESS)
                .groupBy(F.window("fetched_at", "1 day").alias("w"),
                         url_host(F.col("url")).alias("site_host"), "status")
@@ -129,16 +105,21 @@ def start_status_windows(fetches: DataFrame, checkpoint: str, sink: str,
                          F.col("status").cast("int"), "fetches")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, sink, batch_id, _new_attempt())
+        add_batch(spark, sink, batch_id, {"counts": batch}, lambda found: {"counts": _counts(spark, found)},
+                  merge_every)
 
     return _start(out, checkpoint, write, until_caught_up)
 
 
+def _counts(spark: SparkSession, found: list[str]) -> DataFrame:
+    return _latest(read_part(spark, found, "counts",
+                             "site_host string, window_start timestamp, status int, fetches long"),
+                   "site_host", "window_start", "status")
+
+
 def status_windows(spark: SparkSession, sink: str) -> DataFrame:
     """Current count per host, day and status: the one from the latest batch that updated it."""
-    rows = _read_batches(spark, sink, "site_host string, window_start timestamp, status int, fetches long")
-    return (rows.groupBy("site_host", "window_start", "status")
-            .agg(F.max_by("fetches", _version()).alias("fetches")))
+    return _counts(spark, entries(spark, sink)).drop("batch")
 
 
 # Live lines of the latest season, and careers kept current with them.
@@ -155,25 +136,39 @@ def _newest_pages(fetches: DataFrame, cells: DataFrame) -> DataFrame:
     return first_tables(ok).groupBy("url").agg(best.alias("best")).select("url", "best.*")
 
 
-def _write_page_lines(tables: DataFrame, sink: str, batch_id: int) -> None:
-    """Write a batch's lines, then its pages: a page that readers see has all its lines."""
-    attempt = _new_attempt()
-    _write_batch(lines_of_tables(tables, keep=["url", "fetch_id"]), f"{sink}/lines", batch_id, attempt)
-    _write_batch(tables.select("url", "fetch_id", "fetched_at", "reason"), f"{sink}/pages", batch_id, attempt)
+PAGES = "url string, fetch_id long, fetched_at timestamp, reason string"
+LINES = ("url string, fetch_id long, row_no int, name string, jersey string, team string, gp long, goals long, "
+         "assists long, hat_tricks long, minutes long, pts_per_game double, pts long")
+CAREERS = ("name string, gp long, goals long, assists long, hat_tricks long, minutes long, pts long, "
+           "most_recent_season int, team string, primary_team_gp long, gone boolean")
+
+
+def _current_pages(spark: SparkSession, found: list[str]) -> dict[str, DataFrame]:
+    """Per page, its latest version and that version's lines."""
+    pages = _latest(read_part(spark, found, "pages", PAGES), "url")
+    lines = read_part(spark, found, "lines", LINES)
+    return {"lines": lines.join(pages.select("url", "batch"), ["url", "batch"], "left_semi"), "pages": pages}
+
+
+def _add_pages(spark: SparkSession, tables: DataFrame, sink: str, batch_id: int, merge_every: int) -> None:
+    parts = {"lines": lines_of_tables(tables, keep=["url", "fetch_id"]),
+             "pages": tables.select("url", "fetch_id", "fetched_at", "reason")}
+    add_batch(spark, f"{sink}/season", batch_id, parts, lambda found: _current_pages(spark, found), merge_every)
 
 
 def start_live_season(fetches: DataFrame, cells: DataFrame, checkpoint: str, sink: str,
-                      until_caught_up: bool = True) -> StreamingQuery:
+                      until_caught_up: bool = True, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep the lines of each season page's newest successful fetch.
 
     ``cells`` are the grid cells of the season (url, league, season, division).
     Each micro-batch parses only the pages whose newest fetch it updated.
     """
-    checkpoint_root(fetches.sparkSession)
+    spark = fetches.sparkSession
+    checkpoint_root(spark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Pinned, so that writing twice doesn't repeat the stateful work.
-        _write_page_lines(batch.checkpoint(), sink, batch_id)
+        _add_pages(spark, batch.checkpoint(), sink, batch_id, merge_every)
 
     return _start(_newest_pages(fetches, cells), checkpoint, write, until_caught_up)
 
@@ -183,23 +178,15 @@ def live_lines(spark: SparkSession, sink: str, cells: DataFrame,
     """Current lines: per page, those written by the latest batch that updated it,
     tagged with the cell's season, division label and league. With
     ``before_batch``, only earlier batches count (the state a batch started from)."""
-    pages = _read_batches(spark, f"{sink}/pages",
-                          "url string, fetch_id long, fetched_at timestamp, reason string")
-    if before_batch is not None:
-        pages = pages.where(F.col("batch") < before_batch)
-    latest = pages.groupBy("url").agg(F.max(_version()).alias("last")).select("url", "last.*")
-    lines = _read_batches(spark, f"{sink}/lines",
-                          "url string, fetch_id long, row_no int, name string, jersey string, "
-                          "team string, gp long, goals long, assists long, hat_tricks long, "
-                          "minutes long, pts_per_game double, pts long")
-    current = lines.join(latest, ["url", "batch", "attempt"])
+    current = _current_pages(spark, entries(spark, f"{sink}/season", before_batch))["lines"]
     tags = cells.select("url", F.col("season_id").cast("int"), "division", F.col("league_id").cast("bigint"))
     return current.join(tags, "url").select(*HISTORY_COLUMNS)
 
 
 def start_streaming_career(fetches: DataFrame, cells: DataFrame, stored: DataFrame,
                            seasons: DataFrame, checkpoint: str, sink: str,
-                           policy: str = "alphabetical", until_caught_up: bool = True) -> StreamingQuery:
+                           policy: str = "alphabetical", until_caught_up: bool = True,
+                           merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep careers current while the season's pages stream in.
 
     ``stored`` is the history without the streamed season. Its (player, team)
@@ -224,7 +211,7 @@ def start_streaming_career(fetches: DataFrame, cells: DataFrame, stored: DataFra
         # Players on the touched pages' lines before this batch, pinned before
         # the batch writes its own lines.
         old_names = _current_named_lines(spark, sink, cells, touched, batch_id).checkpoint(eager=True)
-        _write_page_lines(batch, sink, batch_id)
+        _add_pages(spark, batch, sink, batch_id, merge_every)
         new_names = _current_named_lines(spark, sink, cells, touched, batch_id + 1)
         affected = old_names.unionByName(new_names).distinct().checkpoint()
         base = spark.read.parquet(committed(spark, base_path)).join(affected, "name", "left_semi")
@@ -233,7 +220,8 @@ def start_streaming_career(fetches: DataFrame, cells: DataFrame, stored: DataFra
         rows = careers_from_pairs(pairs, policy, merge=True).withColumn("gone", F.lit(False))
         gone = (affected.join(rows.select("name"), "name", "left_anti")
                 .select("name", F.lit(True).alias("gone")))
-        _write_batch(rows.unionByName(gone, allowMissingColumns=True), f"{sink}/career", batch_id, _new_attempt())
+        add_batch(spark, f"{sink}/career", batch_id, {"players": rows.unionByName(gone, allowMissingColumns=True)},
+                  lambda found: {"players": _updates(spark, found)}, merge_every)
 
     return _start(_newest_pages(fetches, cells), checkpoint, write, until_caught_up)
 
@@ -244,14 +232,13 @@ def _current_named_lines(spark: SparkSession, sink: str, cells: DataFrame,
     return lines.where(F.col("name").isNotNull()).select("name")
 
 
+def _updates(spark: SparkSession, found: list[str]) -> DataFrame:
+    return _latest(read_part(spark, found, "players", CAREERS), "name")
+
+
 def streaming_careers(spark: SparkSession, sink: str, policy: str = "alphabetical") -> DataFrame:
     """Current careers: the base rollup, overridden by each player's latest update."""
     base = careers_from_pairs(spark.read.parquet(committed(spark, f"{sink}/base_pairs")), policy)
-    updates = _read_batches(spark, f"{sink}/career",
-                            "name string, gp long, goals long, assists long, hat_tricks long, "
-                            "minutes long, pts long, most_recent_season int, team string, "
-                            "primary_team_gp long, gone boolean")
-    latest = updates.groupBy("name").agg(F.max(_version()).alias("last")).select("name", "last.*")
-    current = updates.join(latest, ["name", "batch", "attempt"])
-    untouched = base.join(latest.select("name"), "name", "left_anti")
-    return (untouched.unionByName(current.where(~F.col("gone")).drop("gone", "batch", "attempt")))
+    updates = _updates(spark, entries(spark, f"{sink}/career"))
+    untouched = base.join(updates.select("name"), "name", "left_anti")
+    return untouched.unionByName(updates.where(~F.col("gone")).drop("gone", "batch"))

@@ -49,9 +49,9 @@ def _run_twice(spark, scratch, start, read):
     rest = fetches.where("fetch_id > 12")
     sink, checkpoint = os.path.join(scratch, "sink"), os.path.join(scratch, "checkpoint")
     _stage(first, source, 0, 2)
-    start(fs.read_fetch_stream(spark, f"{source}/*", 1), checkpoint, sink).awaitTermination()
+    start(fs.read_fetch_stream(spark, f"{source}/*", 1), checkpoint, sink, merge_every=2).awaitTermination()
     _stage(rest, source, 10, 3)
-    start(fs.read_fetch_stream(spark, f"{source}/*", 1), checkpoint, sink).awaitTermination()
+    start(fs.read_fetch_stream(spark, f"{source}/*", 1), checkpoint, sink, merge_every=2).awaitTermination()
     return fetches, read(spark, sink)
 
 
@@ -98,7 +98,7 @@ def test_live_season_and_careers_survive_restart_and_replay(spark, scratch):
 
     def catch_up():
         stream = fs.read_fetch_stream(spark, f"{source}/*", 1)
-        fs.start_streaming_career(stream, cells, stored, seasons, checkpoint, sink).awaitTermination()
+        fs.start_streaming_career(stream, cells, stored, seasons, checkpoint, sink, merge_every=2).awaitTermination()
 
     # A first start that was stopped while it wrote the stored careers.
     os.makedirs(f"{sink}/base_pairs/attempt-0/_temporary")
