@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rinkstats.operators import approx, between_fetches, career, comparison, explore, history, identity, turnover, visitors
+from rinkstats.operators import approx, between_fetches, career, comparison, explore, history, identity, name_index
+from rinkstats.operators import turnover, visitors
 from rinkstats.operators import division_strength as strength
 from rinkstats.plans import archive, backfill, grid, publish, refresh, versions
 from rinkstats.schemas import HISTORY
@@ -28,6 +29,8 @@ EXPLORER_TEAMS = ("Beer & Pucks", "ice dogs", "Les Castors Éclair", "Rink Rats"
 EXPLORER_RANGES = {"gp": (20, 2000), "goals": (5, 1000), "assists": (0, 1000),
                    "points": (10, 2000), "minutes": (0, 300)}
 EXPLORER_TERM = " spare|é "
+# Surnames looked up in the name index, one of them in two spellings.
+INDEXED_TERM = "matt?sson|kjellberg"
 
 
 def _hist(spark, folder):
@@ -242,6 +245,13 @@ def search_name(spark: SparkSession, folder: str) -> DataFrame:
     return explore.search_name(_careers(spark, folder), EXPLORER_TERM)
 
 
+def indexed_name_search(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Careers found by name in a stored table with an index, without reading all of it."""
+    path = path or scratch_path(spark, "name-index")
+    name_index.write_name_index(_careers(spark, folder), path)
+    return name_index.search_index(spark, path, INDEXED_TERM)
+
+
 def highlight_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every career's name labelled as matching the search term or not."""
     return explore.highlight_matches(_careers(spark, folder), EXPLORER_TERM)
