@@ -35,6 +35,28 @@ ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
                "th": {"td", "th"}, "option": {"option"}}
 LISTS = {"ul", "ol", "dl", "table"}
 NAMES = re.compile(r"[a-z]+")
+# What class names and ids say about a part of a page, by how their words begin.
+PURPOSES = {
+    "menu": "nav menu breadcrumb toc crumb tabs pagination",
+    "comments": "comment discuss repl respon disqus thread",
+    "advert": "ad ads advert sponsor promo banner",
+    "notice": "cookie notice alert consent popup modal",
+    "beside": "side related share social widget recommend popular tag cat",
+    "form": "subscri newsletter signup login search form",
+    "end": "foot bottom copyright legal",
+    "top": "head top logo masthead brand",
+    "article": "article content post entry story text main body",
+}
+# Elements that say the same.
+ELEMENT_PURPOSES = {"<nav>": ".menu", "<aside>": ".beside", "<form>": ".form", "<footer>": ".end"}
+SHORT = {"ad", "ads", "tag", "cat", "top"}  # whole words only
+
+
+@lru_cache(maxsize=10_000)
+def purposes(names: str) -> frozenset:
+    words = NAMES.findall(names.lower())
+    return frozenset(f".{purpose}" for purpose, starts in PURPOSES.items() for start in starts.split()
+                     if any(w == start if start in SHORT else w.startswith(start) for w in words))
 
 
 class _Blocks(HTMLParser):
@@ -80,8 +102,11 @@ class _Blocks(HTMLParser):
         _, context, link, main = self.open[-1]
         named = {k: v or "" for k, v in attrs}
         if tag not in INLINE:
-            words = NAMES.findall(f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}".lower())
-            context = context | {f"<{tag}>"} | {f".{w}" for w in words}
+            names = f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}"
+            said = purposes(names)
+            if said:  # the innermost element with a telling name counts apart
+                context = {f for f in context if not f.startswith("in ")} | said | {f"in {p}" for p in said}
+            context = frozenset({*context, f"<{tag}>"})
         self.open.append((tag, context, link or tag == "a", main or "data-main" in named))
         self.silent += tag in SILENT
 
@@ -122,11 +147,24 @@ def leaf_blocks(html: str | None) -> list[tuple[frozenset, str, int, bool]]:
     return parser.blocks
 
 
-def block_features(block: tuple[frozenset, str, int, bool]) -> list[str]:
-    context, text, linked, _ = block
-    size, links = len(text), linked / len(text)
-    return ["always", *context, f"size {min(6, size.bit_length() // 2)}", f"links {round(links * 3)}",
-            f"sentence {text[-1] in '.!?:;'}", f"sign {text[0] in '©|·»'}"]
+def _size(text: str) -> int:
+    return min(6, len(text).bit_length() // 2)
+
+
+def page_features(blocks: list[tuple[frozenset, str, int, bool]]) -> list[list[str]]:
+    """Each block's features: where it stands, its text, and the text of the blocks beside it."""
+    sizes = [0, *(_size(text) for _, text, _, _ in blocks), 0]
+    links = [3, *(round(3 * linked / len(text)) for _, text, linked, _ in blocks), 3]
+    titles = [i for i, b in enumerate(blocks) if "<h1>" in b[0]]
+    long = [i for i, size in enumerate(sizes[1:-1]) if size >= 4 and links[i + 1] == 0]
+    found = []
+    for i, (context, text, _, _) in enumerate(blocks):
+        context = context | {ELEMENT_PURPOSES[f] for f in context if f in ELEMENT_PURPOSES}
+        found.append(["always", *context, f"size {sizes[i + 1]}", f"links {links[i + 1]}",
+                      f"before {sizes[i]} {links[i] > 1}", f"after {sizes[i + 2]} {links[i + 2] > 1}",
+                      f"sentence {text[-1] in '.!?:;'}", f"sign {text[0] in '©|·»' or text[:9].lower() == 'copyright'}",
+                      f"title {bool(titles) and (i >= titles[0]) + 1}", f"past {not long or i > long[-1]}"])
+    return found
 
 
 class PageModel:
@@ -140,8 +178,8 @@ class PageModel:
         (stay_out, enter), (leave, stay_in) = self.step.tolist()
         out, inside = self.start.tolist()
         back = []
-        for i, block in enumerate(blocks):
-            score = sum(self.emit.get(f, 0.0) for f in block_features(block))
+        for i, features in enumerate(page_features(blocks)):
+            score = sum(self.emit.get(f, 0.0) for f in features)
             if i:
                 back.append((leave + inside > stay_out + out, stay_in + inside >= enter + out))
                 out, inside = max(stay_out + out, leave + inside), max(enter + out, stay_in + inside)
@@ -156,16 +194,17 @@ class PageModel:
         return "\n\n".join(b[1] for b, main in zip(blocks, self.label(blocks)) if main)
 
 
-def train(pages: list[str], steps: int = 150, ridge: float = 1e-3) -> PageModel:
+def train(pages: list[str], steps: int = 150, ridge: float = 1e-2) -> PageModel:
     """Fit the field to pages whose main text stands in ``data-main`` elements."""
     sequences = [s for s in map(leaf_blocks, pages) if s]
-    names = sorted({f for s in sequences for b in s for f in block_features(b)})
+    described = [page_features(s) for s in sequences]
+    names = sorted({f for page in described for block in page for f in block})
     number = {n: i for i, n in enumerate(names)}
     inputs = []
-    for s in sequences:
+    for s, page in zip(sequences, described):
         x = np.zeros((len(s), len(names)))
-        for i, b in enumerate(s):
-            x[i, [number[f] for f in block_features(b)]] = 1
+        for i, features in enumerate(page):
+            x[i, [number[f] for f in features]] = 1
         inputs.append((x, np.array([b[3] for b in s], int)))
     w, step, start = np.zeros(len(names)), np.zeros((2, 2)), np.zeros(2)
     squares = [np.full_like(a, 1e-6) for a in (w, step, start)]

@@ -2,7 +2,9 @@
 
 Each layout is a page whose elements with a ``data-main`` attribute hold the main
 text. ``{S}``, ``{M}`` and ``{L}`` stand for a short, a medium and a long run of
-words, ``{A}`` for a link. The pages and words are made up.
+words, ``{A}`` for a link. The pages and words are made up. Two thirds of the
+filled pages have ``div`` in place of semantic elements, so that the model learns from
+class names and text as well.
 """
 
 from __future__ import annotations
@@ -39,12 +41,35 @@ LAYOUTS = [
     <div class="article-body" data-main><h1>{S}</h1><p>{M}</p><table><tr><td>{S}</td><td>{S}</td></tr></table><p>{L}</p></div>
     <div class="promo">{M}</div><div class="reader-comments"><p>{M}</p><p>{L}</p></div></main>
     <aside class="sidebar"><p>{L}</p></aside><footer><ul><li>{A}</li><li>{A}</li></ul></footer></body></html>""",
+    # A page laid out with tables, its copyright line in the last row.
+    """<html><body><table width="100%"><tr><td colspan="2"><b>{S}</b></td></tr><tr><td width="150">{A}<br>{A}<br>{A}</td>
+    <td data-main><h1>{S}</h1><p>{L}</p><p>{M}</p><p>{L}</p></td></tr><tr><td colspan="2">Copyright {S}</td></tr></table></body></html>""",
+    # Nested tables without headings or classes, with an advert column.
+    """<html><body><center><table><tr><td>{A} | {A} | {A}</td></tr></table><table><tr><td data-main><font size="4">{S}</font><p>{L}<p>{L}<p>{M}</td>
+    <td><table><tr><td>{S}</td></tr><tr><td>{A}</td></tr><tr><td>{A}</td></tr></table></td></tr></table>
+    <table><tr><td>&copy; {S}</td><td>{A}</td></tr></table></center></body></html>""",
+    # An encyclopedia entry with a table of contents and categories.
+    """<html><body><div id="head"><a href="/">{S}</a><div id="search"><form>{S}</form></div></div><div id="toc"><h2>{S}</h2><ul><li>{A}</li><li>{A}</li></ul></div>
+    <div id="bodyContent" data-main><h1>{S}</h1><p>{L}</p><h2>{S}</h2><p>{L}</p><ul><li>{M}</li><li>{M}</li></ul><h2>{S}</h2><p>{M}</p></div>
+    <div id="catlinks">{A} {A}</div><div id="foot"><ul><li>{M}</li><li>{A}</li><li>Copyright {S}</li></ul></div></body></html>""",
+    # A page of sections, with a notice above and a subscription box below.
+    """<html><body><section class="alert"><p>{M}</p></section><section class="top"><h2>{S}</h2>{A} {A}</section>
+    <section class="story" data-main><h1>{S}</h1><p>{M}</p><p>{L}</p><figure><figcaption>{S}</figcaption></figure><p>{L}</p></section>
+    <section class="subscribe"><h3>{S}</h3><p>{M}</p></section><section class="discussion"><h3>{S}</h3><p>{M}</p><p>{M}</p></section>
+    <section class="bottom"><p>&copy; {S}</p>{A} {A}</section></body></html>""",
+    # A bare page: text in the body between two lists of links.
+    """<html><body><ul><li>{A}</li><li>{A}</li><li>{A}</li></ul><div data-main><h1>{S}</h1><p>{M}</p><p>{L}</p><p>{L}</p><p>{S}</p></div>
+    <ul><li>{A}</li><li>{A}</li></ul><p>Copyright {S}</p></body></html>""",
+    # Divisions with class names that say nothing.
+    """<html><body><div class="a"><div class="b">{S}</div><div class="c">{A}</div><div class="c">{A}</div></div><div class="d"><div class="e" data-main>
+    <h1>{S}</h1><div>{L}</div><div>{M}</div><div>{L}</div></div><div class="f"><div>{A}</div><div>{A}</div></div></div><div class="g">&copy; {S}</div></body></html>""",
 ]
 WORDS = "the of and lake was river in that town is with old for game from winter it season a by team".split()
+SEMANTIC = re.compile(r"(</?)(?:article|section|main|aside|header|footer|nav)\b")
 
 
-def labelled_pages(copies: int = 12, seed: int = 5) -> list[str]:
-    """Every layout filled with words ``copies`` times."""
+def labelled_pages(copies: int = 12, seed: int = 5, plain: bool = True) -> list[str]:
+    """Every layout filled with words ``copies`` times; with ``plain``, two thirds lack semantic elements."""
     chance = random.Random(seed)
 
     def words(low: int, high: int) -> str:
@@ -55,4 +80,5 @@ def labelled_pages(copies: int = 12, seed: int = 5) -> list[str]:
         return {"S": lambda: words(1, 6), "M": lambda: words(5, 30), "L": lambda: words(30, 120),
                 "A": lambda: f'<a href="/p">{words(1, 3)}</a>'}[match[1]]()
 
-    return [re.sub(r"\{([SMLA])\}", fill, layout) for _ in range(copies) for layout in LAYOUTS]
+    pages = [re.sub(r"\{([SMLA])\}", fill, layout) for _ in range(copies) for layout in LAYOUTS]
+    return [SEMANTIC.sub(r"\1div", page) if plain and i // len(LAYOUTS) % 3 else page for i, page in enumerate(pages)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rinkstats.llm import licence_sentences, main_text, pseudonyms, toxicity
-from rinkstats.llm.page_layouts import labelled_pages
+from rinkstats.llm.page_layouts import LAYOUTS, labelled_pages
 
 
 def test_licences(spark):
@@ -165,7 +165,7 @@ def test_held_out_toxic_texts_are_found_and_others_left_alone(spark, sf001):
 
 
 def test_main_text_of_new_fills_and_odd_pages(spark):
-    for page in labelled_pages(copies=3, seed=77):
+    for page in labelled_pages(copies=3, seed=77, plain=False):
         blocks = main_text.leaf_blocks(page)
         assert main_text.default_model().label(blocks) == [b[3] for b in blocks]
     page = ("<nav><a href='/'>Home</a></nav><article><h1>Ice &amp; snow</h1><p>A  long\n winter with <b>much</b> ice."
@@ -177,6 +177,26 @@ def test_main_text_of_new_fills_and_odd_pages(spark):
         "Ice & snow\n\nA long winter with much ice.\n\nIt was cold.", "", "", ""]
 
 
+def test_main_text_of_layouts_left_out_of_training():
+    """Over all layouts, each judged by a model that never saw it."""
+    known, new = labelled_pages(copies=6), labelled_pages(copies=4, seed=99, plain=False)
+    judged = []
+    for i in range(len(LAYOUTS)):
+        model = main_text.train([p for j, p in enumerate(known) if j % len(LAYOUTS) != i], steps=80)
+        for page in new[i::len(LAYOUTS)]:
+            blocks = main_text.leaf_blocks(page)
+            judged += [(b[3], found) for b, found in zip(blocks, model.label(blocks))]
+    main, rest = ([found for is_main, found in judged if is_main == kind] for kind in (True, False))
+    assert sum(main) >= 0.95 * len(main) and sum(rest) <= 0.05 * len(rest)
+
+
+def test_copyright_line_of_a_page_built_of_tables():
+    page = ("<table><tr><td><a href='/'>Home</a></td></tr><tr><td><h1>Ice</h1><p>It was a long winter, and the lake was "
+            "frozen from shore to shore until the last days of March.</p></td></tr><tr><td>Copyright 2020 Rink</td></tr></table>")
+    assert main_text.default_model().extract(page).split("\n\n")[0] == "Ice"
+    assert "Copyright" not in main_text.default_model().extract(page)
+
+
 @pytest.mark.parametrize("page", ["<nav>Menu</nav><article><br>Text</article>", "<nav>Menu</nav><article><hr>Text</article>",
                                   "<nav>Menu<br></nav><article> <br> <b>Text</b></article>"])
 def test_text_after_a_break_stands_in_its_own_element(page):
