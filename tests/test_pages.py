@@ -136,3 +136,12 @@ def test_upsert_writes_a_new_version(spark, scratch):
     merged = refresh.run_upsert(history, leagues, divisions, pages, f"{scratch}/table", "1")
     assert Counter(merged.collect()) == Counter(refresh.refresh_upsert(history, leagues, divisions, pages).collect())
     assert spark.read.parquet(f"{scratch}/table-kept-pages/version=1").count() == 1
+
+
+def test_filter_on_lines_cleans_cells_once(spark, capsys):
+    pages = spark.createDataFrame([(1, 200, FRESH_D1)], "fetch_id long, status int, html string")
+    cleaned = []
+    for lines in (page_lines(pages), page_lines(pages).where(F.col("name").isNotNull())):
+        lines.explain()
+        cleaned.append(capsys.readouterr().out.count("<[^>]*>"))
+    assert cleaned[0] > 0 and cleaned[0] == cleaned[1]
