@@ -64,7 +64,9 @@ def career_versions(history: DataFrame, seasons: DataFrame, leagues: DataFrame,
     """
     assert_known_seasons(history, seasons)
     served = page_versions(latest_cells(history, leagues, divisions), pages)
-    fresh = (lines_of_tables(chosen_tables(served, pages))
+    # Written before its lines are read, so that they are dealt out evenly.
+    tables = chosen_tables(served, pages).repartition("fetch_id").checkpoint()
+    fresh = (lines_of_tables(tables)
              .join(served.select("fetch_id", "season_id", *SPAN), "fetch_id").select(*ROLLED))
     first_day = pages.agg(utc_day(F.min("fetched_at"))).scalar()
     stored = (drop_latest_season(history).withColumn("since", first_day)
