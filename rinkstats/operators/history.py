@@ -11,6 +11,9 @@ from rinkstats.functions.columns import derive_points, zero_if_null
 from rinkstats.operators.ranking import ties_at_top
 from rinkstats.schemas import HISTORY_COLUMNS
 
+# Lines among which one task looks for repeats.
+LINES_PER_TASK = 1_500_000
+
 
 def latest_season_value(history: DataFrame) -> Column:
     """The highest season id of the history, as a scalar subquery column.
@@ -37,8 +40,15 @@ def of_latest_season(history: DataFrame) -> DataFrame:
 
 
 def history_duplicates(history: DataFrame) -> DataFrame:
-    """Groups of lines equal in every column (NULL equal to NULL) with more than one copy."""
-    return (history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Groups of lines equal in every column (NULL equal to NULL) with more than one copy.
+
+    Few lines repeat, so they are dealt out before they are grouped: a task then holds the
+    groups of its own share, not those of all the lines it happens to read.
+    """
+    # Equal numbers with a fraction may be stored differently (0.0 and -0.0).
+    exact = [c for c in HISTORY_COLUMNS if c != "pts_per_game"]
+    dealt = history.repartition(history.count() // LINES_PER_TASK + 1, *exact)
+    return (dealt.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
