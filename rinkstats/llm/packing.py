@@ -26,6 +26,7 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -50,11 +51,18 @@ _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
+def _lower_case(text: str) -> str:
+    """``text`` in lower case, letter by letter as the tokenizer does it, where that can be done before composing characters."""
+    lower = text.replace("Σ", "σ").lower()
+    return lower if text.isascii() or is_normalized("NFC", text) and is_normalized("NFC", lower) else text
+
+
 class WordIds:
     """Token ids of texts as little-endian 32-bit integers.
 
     The tokenizer drops white space and no token spans it, so texts are cut at
-    spaces and the ids of each part are remembered.
+    spaces and line ends, and the ids of each part are remembered. Case doesn't
+    matter to it, so a text is put in lower case at once.
     """
 
     def __init__(self, path: str):
@@ -63,36 +71,36 @@ class WordIds:
         self.known: dict[str, bytes] = {"": b""}
 
     def _encode_new(self, parts: set[str]) -> None:
-        """Remember the ids of new parts, most of them by way of a plainer part.
+        """Remember the ids of new parts.
 
-        A word and a comma or full stop after it are tokens of their own, and case
-        doesn't matter, so "The," has the ids of "the" and of ",".
+        Punctuation after a letter or digit is a token of its own, so "rink..." has the
+        ids of "rink" and of "...".
         """
-        derived, plain = [], set()
+        ended, plain, others = [], set(), []
         for part in parts:
-            marked = part[-1:] in (",", ".") and part[-2:-1].lower().isalnum()
-            stem, mark = (part[:-1], part[-1]) if marked else (part, "")
-            if is_normalized("NFC", stem):
-                stem = stem.lower() if stem.isascii() else "".join(map(str.lower, stem))
-            if mark or stem != part:
-                derived.append((part, stem, mark))
-            plain.update(x for x in (stem, mark) if x not in self.known)
-        # Lower-case letters need no more normalising and no splitting.
-        words = {w for w in plain if w.isalpha() and is_normalized("NFC", w) and w == "".join(map(str.lower, w))}
+            stem = part.rstrip(punctuation)
+            if stem != part and stem[-1:].isalnum():
+                ended.append((part, stem, part[len(stem):]))
+                plain.update(ended[-1][1:])
+            else:
+                plain.add(part)
         tokenize = self.tokenizer.model.tokenize
-        for word in words:
-            signs = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
-            self.known[word] = array("I", [t.id for t in tokenize(signs)]).tobytes()
-        others = list(plain - words)
+        for word in plain.difference(self.known):
+            # Lower-case letters need no more normalising and no splitting.
+            if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+                signs = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+                self.known[word] = array("I", [t.id for t in tokenize(signs)]).tobytes()
+            else:
+                others.append(word)
         found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
         self.known.update((part, np.array(ids.ids, "<u4").tobytes()) for part, ids in zip(others, found))
-        self.known.update((part, self.known[stem] + self.known[mark]) for part, stem, mark in derived)
+        self.known.update((part, self.known[stem] + self.known[mark]) for part, stem, mark in ended)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
-        parts = [text.split(" ") for text in texts]
-        self._encode_new({p for text in parts for p in text if p not in self.known})
+        parts = [_lower_case(text).replace("\n", " ").split(" ") for text in texts]
+        self._encode_new(set().union(*parts).difference(self.known))
         return [b"".join(map(self.known.__getitem__, text)) for text in parts]
 
 
