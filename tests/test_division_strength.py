@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from rinkstats.operators import division_strength as module
 from rinkstats.operators.division_strength import division_strength
 from tests.rows import history
 
@@ -70,6 +71,17 @@ def test_equals_a_dense_solution(spark):
         assert abs((fewer[a].scoring - fewer[b].scoring) - (found[a].scoring - found[b].scoring)) < 1e-8
 
 
+def test_cells_dealt_out_in_blocks_give_the_same_fit(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = [line(f"{league}{draw.randint(1, 15)}", draw.randint(1, 20), draw.randint(0, 9), 0, draw.randint(1, 4), "D1", league)
+            for league in (1, 2) for _ in range(60)]
+    whole = strengths(spark, rows)
+    monkeypatch.setattr(module, "BLOCK_ROWS", 15)
+    dealt = strengths(spark, rows)
+    assert dealt.keys() == whole.keys() and {r.linked_cells for r in dealt.values()} == {4}
+    assert all(abs(dealt[cell].scoring - whole[cell].scoring) < 1e-8 for cell in whole)
+
+
 def test_strong_players_do_not_make_a_division_look_easy(spark):
     # Ada scores 3 a game more than Bo everywhere; D2 is easier by exactly 1 a game, yet D1 has more of Ada.
     rows = [line("Ada", 30, 120, 0, 1, "D1"), line("Ada", 10, 50, 0, 1, "D2"), line("Bo", 10, 10, 0, 1, "D1"), line("Bo", 30, 60, 0, 1, "D2")]
