@@ -37,6 +37,9 @@ FETCHES = T.StructType([
 # How late a fetch may arrive, in event time, and still be counted.
 LATENESS = "10 days"
 
+# Names that are sent to every task at most, about 10 MB; more are joined by a shuffle.
+BROADCAST_NAMES = 200_000
+
 
 def read_fetch_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Fetches as a stream from a folder of Parquet files, oldest files first."""
@@ -194,8 +197,9 @@ def start_streaming_career(fetches: DataFrame, cells: DataFrame, stored: DataFra
     lines of the pages it touched, then re-rolls only the affected players
     (those on the pages' previous or new lines) from the base plus the live
     lines, and writes their rows; a player left with no lines gets a row
-    marked ``gone``. Like the batch rollup, it refuses to start when a stored
-    or streamed season is unknown or has no year.
+    marked ``gone``. A batch with no page of the season changes nothing. Like
+    the batch rollup, it refuses to start when a stored or streamed season is
+    unknown or has no year.
     """
     spark = fetches.sparkSession
     checkpoint_root(spark)
@@ -207,6 +211,8 @@ def start_streaming_career(fetches: DataFrame, cells: DataFrame, stored: DataFra
     def write(batch: DataFrame, batch_id: int) -> None:
         # Pinned, so that the steps below don't repeat the stateful work.
         batch = batch.checkpoint()
+        if batch.isEmpty():
+            return
         touched = batch.select("url")
         # Players on the touched pages' lines before this batch, pinned before
         # the batch writes its own lines.
@@ -214,18 +220,26 @@ def start_streaming_career(fetches: DataFrame, cells: DataFrame, stored: DataFra
         _add_pages(spark, batch, sink, batch_id, merge_every)
         new_names = _current_named_lines(spark, sink, cells, touched, batch_id + 1)
         affected = old_names.unionByName(new_names).distinct().checkpoint()
-        base = spark.read.parquet(committed(spark, base_path)).join(affected, "name", "left_semi")
-        live = live_lines(spark, sink, cells, batch_id + 1).join(affected, "name", "left_semi")
-        pairs = base.unionByName(team_rollup(live, seasons))
-        rows = careers_from_pairs(pairs, policy, merge=True).withColumn("gone", F.lit(False))
-        gone = (affected.join(rows.select("name"), "name", "left_anti")
-                .select("name", F.lit(True).alias("gone")))
-        add_batch(spark, f"{sink}/career", batch_id, {"players": rows.unionByName(gone, allowMissingColumns=True)},
+        base = spark.read.parquet(committed(spark, base_path))
+        rows = _affected_careers(affected, base, live_lines(spark, sink, cells, batch_id + 1), seasons, policy)
+        add_batch(spark, f"{sink}/career", batch_id, {"players": rows},
                   lambda found: {"players": _updates(spark, found)}, merge_every)
 
     return _start(_newest_pages(fetches, cells), checkpoint, write, until_caught_up)
 
 
+def _affected_careers(affected: DataFrame, base: DataFrame, live: DataFrame, seasons: DataFrame,
+                      policy: str) -> DataFrame:
+    """One row for each of the ``affected`` names (distinct, pinned): its career from the stored
+    (player, team) rollup ``base`` and the ``live`` lines, or marked ``gone`` if it has no lines."""
+    # Spark can't tell how many names a checkpoint holds, and would shuffle all of the base to join them.
+    names = F.broadcast(affected) if affected.count() <= BROADCAST_NAMES else affected
+    pairs = base.join(names, "name", "left_semi").unionByName(
+        team_rollup(live.join(names, "name", "left_semi"), seasons))
+    rows = careers_from_pairs(pairs, policy, merge=True).withColumn("gone", F.lit(False))
+    return affected.join(rows, "name", "left").withColumn("gone", F.col("gone").isNull())
+
+
 def _current_named_lines(spark: SparkSession, sink: str, cells: DataFrame,
                          touched: DataFrame, before_batch: int) -> DataFrame:
     lines = live_lines(spark, sink, cells.join(touched, "url", "left_semi"), before_batch)

@@ -8,10 +8,12 @@ import time
 
 from pyspark.sql import functions as F
 
-from rinkstats.operators.career import career_table
+from rinkstats.operators.career import career_table, team_rollup
 from rinkstats.schemas import HISTORY_COLUMNS
 from rinkstats.sources.fetches import fetch_health, newest_successful_fetch
 from rinkstats.streaming import fetch_stream as fs
+from rinkstats.streaming.batch_log import entries
+from tests.rows import history, seasons
 
 T0 = dt.datetime(2026, 9, 2, 9, 0)
 
@@ -117,3 +119,32 @@ def test_live_season_and_careers_survive_restart_and_replay(spark, scratch):
     want = career_table(stored.unionByName(live), seasons)
     got = fs.streaming_careers(spark, sink).select(*want.columns)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_affected_careers_read_the_stored_rollup_once(spark, scratch):
+    """Unaffected players stay out, and a player without lines is marked (all players are invented)."""
+    line = lambda name, team, goals, season: (name, "7", team, 1, goals, None, 0, 0, 1.0, goals, season, "D1", 1)
+    stored = history(spark, [line("Ada", "Owls", 1, 11), line("Ada", None, 2, 12), line("Bo", "Owls", 4, 11),
+                             line(None, "Owls", 8, 11)])
+    live = history(spark, [line("Ada", "Owls", 3, 14), line("Ada", "Owls", 3, 14), line("Cy", None, 5, 14), line(None, "Bats", 9, 14)])
+    team_rollup(stored, seasons(spark)).write.parquet(f"{scratch}/base")
+    affected = spark.createDataFrame([("Ada",), ("Cy",), ("Dee",)], "name string").checkpoint()
+    found = fs._affected_careers(affected, spark.read.parquet(f"{scratch}/base"), live, seasons(spark), "alphabetical")
+    assert sorted((r["name"], r.goals, r.most_recent_season, r.team, r.primary_team_gp, r.gone) for r in found.collect()) == [
+        ("Ada", 9, 2009, "Owls", 3, False), ("Cy", 5, 2009, None, None, False), ("Dee", None, None, None, None, True)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert "BroadcastHashJoin [name" in plan
+
+
+def test_batches_without_season_pages_add_no_careers(spark, scratch):
+    """None of the invented fetches belongs to the one page of the season."""
+    cells = spark.createDataFrame([("https://s9.example/none", 14, "D1", 1)],
+                                  "url string, season_id int, division string, league_id long")
+    source, sink = f"{scratch}/source", f"{scratch}/sink"
+    _stage(_fetches(spark), source, 0, 2)
+    fs.start_streaming_career(fs.read_fetch_stream(spark, f"{source}/*", 1), cells, history(spark), seasons(spark),
+                              f"{scratch}/checkpoint", sink).awaitTermination()
+    assert entries(spark, f"{sink}/career") == []
+    want = career_table(history(spark), seasons(spark))
+    assert sorted(fs.streaming_careers(spark, sink).select(*want.columns).collect()) == sorted(want.collect())
