@@ -20,6 +20,8 @@ from rinkstats.session import checkpoint_root
 from rinkstats.sources.loose_tables import loose_tables
 
 PAGE = ["league_id", "season_id", "division"]
+# Pages whose addresses and keys are sent to every task at most, about 10 MB; more are joined by a shuffle.
+BROADCAST_PAGES = 50_000
 
 
 def plain_line() -> Column:
@@ -47,10 +49,18 @@ def newest_archived(archive: DataFrame, divisions: DataFrame) -> DataFrame:
     return pages.join(divisions.select("division_id", "division"), "division_id", "left").checkpoint()
 
 
+def _few(pages: DataFrame) -> DataFrame:
+    """``pages``, sent to every task when joined if they are few.
+
+    Spark can't tell how many rows a checkpoint holds, and would shuffle the whole history to join them.
+    """
+    return F.broadcast(pages) if pages.count() <= BROADCAST_PAGES else pages
+
+
 def line_counts(pages: DataFrame, history: DataFrame) -> DataFrame:
     """Per url and distinct line: how often it is ``stored`` and how often the page shows it (``shown``)."""
-    stored = (history.select(*PAGE, plain_line().alias("line")).join(pages.select("url", *PAGE), PAGE)
-              .select("url", "line", F.lit(1).alias("stored"), F.lit(0).alias("shown")))
+    stored = (history.join(_few(pages.select("url", *PAGE)), PAGE)
+              .select("url", plain_line().alias("line"), F.lit(1).alias("stored"), F.lit(0).alias("shown")))
     shown = pages.select("url", F.explode("lines").alias("line"), F.lit(0).alias("stored"), F.lit(1).alias("shown"))
     # Casting gives both sides' lines one type.
     kind = stored.schema["line"].dataType
@@ -86,6 +96,25 @@ def write_audit(history: DataFrame, archive: DataFrame, divisions: DataFrame, pa
     return history.sparkSession.read.parquet(f"{path}/pages")
 
 
+def corrected(history: DataFrame, counts: DataFrame) -> DataFrame:
+    """``history`` with the differing lines of ``counts`` (pinned, with their page) taken out or added.
+
+    Only lines of pages that lose some are compared; all others pass through unmoved.
+    """
+    over = counts.where(F.col("stored") > F.col("shown")).select(*PAGE, "line", (F.col("stored") - F.col("shown")).alias("_over"))
+    losing = _few(over.select(*PAGE).distinct())
+    kept = history.join(losing, PAGE, "left_anti").select(*HISTORY_COLUMNS)
+    # Of equal lines the first few go, as many as the page doesn't show.
+    equal = Window.partitionBy(*PAGE, "line").orderBy(*LINE_COLUMNS)
+    rest = (history.join(losing, PAGE, "left_semi").select(*HISTORY_COLUMNS, plain_line().alias("line"))
+            .join(over, [*PAGE, "line"], "left").withColumn("_no", F.row_number().over(equal))
+            .where(F.col("_over").isNull() | (F.col("_no") > F.col("_over"))).select(*HISTORY_COLUMNS))
+    missing = F.sequence(F.lit(1), (F.col("shown") - F.col("stored")).cast("int"))
+    added = (counts.where(F.col("shown") > F.col("stored")).withColumn("_copy", F.explode(missing))
+             .select("line.*", *PAGE).select(*HISTORY_COLUMNS))
+    return kept.unionByName(rest).unionByName(added)
+
+
 def write_corrected(history: DataFrame, archive: DataFrame, divisions: DataFrame, path: str) -> DataFrame:
     """The history with the changed pages' lines brought up to date, written to ``path``/history.
 
@@ -95,20 +124,9 @@ def write_corrected(history: DataFrame, archive: DataFrame, divisions: DataFrame
     """
     pages = newest_archived(archive, divisions)
     last = pages.groupBy(*PAGE).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_last"))
-    counted = (pages.where(F.col("division").isNotNull()).join(last.select("_last.fetch_id"), "fetch_id", "left_semi")
+    counted = (pages.where(F.col("division").isNotNull()).join(_few(last.select("_last.fetch_id")), "fetch_id", "left_semi")
                .where(F.col("lines").isNotNull()))
     counts = line_counts(counted, history).where(F.col("stored") != F.col("shown")).join(counted.select("url", *PAGE), "url").checkpoint()
     differences(counts).write.parquet(f"{path}/corrections")
-
-    over = counts.where(F.col("stored") > F.col("shown")).select(*PAGE, "line", (F.col("stored") - F.col("shown")).alias("_over"))
-    rows = history.select(*HISTORY_COLUMNS, plain_line().alias("line"))
-    kept = rows.join(over, [*PAGE, "line"], "left_anti").select(*HISTORY_COLUMNS)
-    # Of equal lines the first few go, as many as the page doesn't show.
-    equal = Window.partitionBy(*PAGE, "line").orderBy(*LINE_COLUMNS)
-    rest = (rows.join(over, [*PAGE, "line"]).withColumn("_no", F.row_number().over(equal))
-            .where(F.col("_no") > F.col("_over")).select(*HISTORY_COLUMNS))
-    missing = F.sequence(F.lit(1), (F.col("shown") - F.col("stored")).cast("int"))
-    added = (counts.where(F.col("shown") > F.col("stored")).withColumn("_copy", F.explode(missing))
-             .select("line.*", *PAGE).select(*HISTORY_COLUMNS))
-    kept.unionByName(rest).unionByName(added).write.parquet(f"{path}/history")
+    corrected(history, counts).write.parquet(f"{path}/history")
     return history.sparkSession.read.schema(HISTORY).parquet(f"{path}/history")
